@@ -34,3 +34,20 @@ def hour_start(ts) -> Column:
     return F.make_timestamp_ntz(
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
     )
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp.
+
+    Built from the date and the clock fields, so differences of these values
+    are wall-clock durations and no session time zone (or its daylight-saving
+    gaps) enters them.
+    """
+    t = _c(ts)
+    seconds = F.date_part(F.lit("SECOND"), t)  # seconds with microsecond fraction
+    return (
+        F.unix_date(t.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + (seconds * 1_000_000).cast("bigint")
+    )

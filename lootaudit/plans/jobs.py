@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lootaudit.operators import anomalies as an
+from lootaudit.operators import drop_rates as dr
 from lootaudit.operators import features as ft
+from lootaudit.operators import quality as qa
 from lootaudit.operators import revenue as rv
-from lootaudit.sources.tables import read_table
+from lootaudit.operators import segments as sg
+from lootaudit.sources.tables import read_table, read_tables
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -95,3 +99,125 @@ def run_shared_device_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_user_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return ft.user_revenue(*_t(spark, folder, "users", "payments", "device_accounts"))
+
+
+# Segmentation and retention
+
+
+def run_payer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.payer_summary(*_t(spark, folder, "payments"))
+
+
+def run_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.revenue_concentration(*_t(spark, folder, "payments"))
+
+
+def run_activity_by_payer_type(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.activity_by_payer_type(*_t(spark, folder, "login_sessions", "payments"))
+
+
+def run_top_tier_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.top_tier_activity(*_t(spark, folder, "payments", "login_sessions"))
+
+
+def run_top_spender_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.top_spender_retention(*_t(spark, folder, "users", "payments", "login_sessions"))
+
+
+def run_volatility_by_random_share(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.volatility_by_random_share(*_t(spark, folder, "payments"))
+
+
+def run_retention_by_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.retention_by_volatility(*_t(spark, folder, "users", "payments", "login_sessions"))
+
+
+def run_retention_by_spend_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.retention_by_spend_tier(*_t(spark, folder, "users", "payments", "login_sessions"))
+
+
+# Drop-rate verification
+
+
+def run_drop_rate_by_banner_type(spark: SparkSession, folder: str) -> DataFrame:
+    return dr.drop_rate_by_banner_type(*_t(spark, folder, "gacha_results", "probability_disclosure"))
+
+
+def run_pity_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    return dr.pity_thresholds(*_t(spark, folder, "gacha_results", "probability_disclosure"))
+
+
+def run_drop_rate_by_pity_stage(spark: SparkSession, folder: str) -> DataFrame:
+    return dr.drop_rate_by_pity_stage(*_t(spark, folder, "gacha_results", "probability_disclosure"))
+
+
+def run_drop_rate_by_banner(spark: SparkSession, folder: str) -> DataFrame:
+    return dr.drop_rate_by_banner(*_t(spark, folder, "gacha_results", "probability_disclosure"))
+
+
+def run_drop_rate_significance(spark: SparkSession, folder: str) -> DataFrame:
+    return dr.drop_rate_significance(*_t(spark, folder, "gacha_results", "probability_disclosure"))
+
+
+def run_pity_sequence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return dr.pity_sequence_audit(*_t(spark, folder, "gacha_results"))
+
+
+# Payment anomalies
+
+
+def run_refund_rate_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    return an.refund_rate_deciles(*_t(spark, folder, "payments"))
+
+
+def run_accounts_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    return an.accounts_per_device(*_t(spark, folder, "device_accounts"))
+
+
+def run_refund_rate_by_device_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return an.refund_rate_by_device_flag(*_t(spark, folder, "payments", "device_accounts"))
+
+
+def run_payment_hours_by_device_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return an.payment_hours_by_device_flag(*_t(spark, folder, "payments", "device_accounts"))
+
+
+def run_night_payment_share(spark: SparkSession, folder: str) -> DataFrame:
+    return an.night_payment_share(*_t(spark, folder, "payments", "device_accounts"))
+
+
+def run_payment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return an.payment_gaps(*_t(spark, folder, "payments"))
+
+
+def run_refund_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return an.refund_bursts(*_t(spark, folder, "payments", "device_accounts"))
+
+
+def run_detection_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return an.detection_quality(*_t(spark, folder, "device_accounts", "ground_truth_labels"))
+
+
+def run_refund_device_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return an.refund_device_overlap(*_t(spark, folder, "payments", "device_accounts"))
+
+
+# Data quality
+
+
+def run_data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.data_quality_report(
+        *_t(spark, folder, "users", "payments", "probability_disclosure", "gacha_results", "login_sessions")
+    )
+
+
+def run_validate_contract(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.validate_contract(read_tables(spark, folder))
+
+
+def run_duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.duplicate_payments(*_t(spark, folder, "payments"))
+
+
+def run_duplicate_draws(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.duplicate_draws(*_t(spark, folder, "gacha_results"))
