@@ -7,34 +7,32 @@ tiles with the work spread over many tasks:
 1. Normalise the sort order to ascending key columns, with NULL placement
    turned into a leading 0/1 component.  The order must end in a unique key
    (``user_id``) so that ties are split and every row has one position.
-2. Sample the keys (a bounded sample reaches the driver) and fix bucket
-   boundaries as literals.  Sampling affects only balance, never the result,
-   because buckets are assigned from the literals.
-3. Count rows per bucket and take a running total over that small table.
-4. Position = bucket offset + ``row_number()`` inside the bucket.
+2. Range-partition on the keys, sort within partitions and write the result
+   with a reliable ``checkpoint()``.  From then on the partition of a row is
+   fixed: a lost executor re-reads the checkpoint instead of re-sampling the
+   range bounds, so positions never change between evaluations.
+3. Count rows per partition and take a running total over that small table.
+4. Position = partition offset + the row's index inside its sorted partition
+   (from ``monotonically_increasing_id``; no window, no further shuffle).
 5. Turn positions into tiles with NTILE's rule: the first ``n mod k`` tiles
    hold one row more.
 
-:func:`approx_ntile` stops after step 3 and gives each fine bucket the tile
-of its middle position, which needs no per-row sort at all.
+:func:`approx_ntile` skips the sort and gives each range partition the tile
+of its middle position.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lootaudit.session import checkpoint_dir
+
 # (column, descending, nulls_first)
 OrderSpec = tuple[str, bool, bool]
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-OVERSAMPLE = 64
-_SEED = 17
-
 
 def _key_columns(order: Sequence[OrderSpec]) -> list[tuple[str, Column]]:
     """Ascending key components equivalent to ``order`` (numeric columns)."""
@@ -50,27 +48,6 @@ def _key_columns(order: Sequence[OrderSpec]) -> list[tuple[str, Column]]:
     return out
 
 
-def _less_than(keys: Sequence[str], values: Sequence) -> Column:
-    """Lexicographic ``keys < values`` against literal values."""
-    expr = None
-    for k, v in reversed(list(zip(keys, values))):
-        lt = F.col(k) < F.lit(v)
-        expr = lt if expr is None else (lt | ((F.col(k) == F.lit(v)) & expr))
-    return expr
-
-
-def _bucket_of(keys: Sequence[str], bounds: Sequence[tuple]) -> Column:
-    """Number of boundaries <= key, as a balanced tree of comparisons."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_less_than(keys, bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
 def _floor_div(x: Column, y: Column) -> Column:
     return F.floor(x.cast("double") / y.cast("double")).cast("bigint")
 
@@ -86,33 +63,25 @@ def ntile_of_position(position: Column, n: Column, k: int) -> Column:
     )
 
 
-def _bucketed(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int, max_buckets: int):
-    """Add key columns and a ``_bucket`` column; returns (df, key names)."""
-    keyed = df.select("*", *[c.alias(n) for n, c in _key_columns(order)])
-    keys = [n for n, _ in _key_columns(order)]
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    n = keyed.count()
-    buckets = int(min(max_buckets, max(1, -(-n // max(1, rows_per_bucket)))))
-    if buckets <= 1:
-        return keyed.withColumn("_bucket", F.lit(0)), keys
-    fraction = min(1.0, OVERSAMPLE * buckets / n)
-    sample = [tuple(r) for r in keyed.select(*keys).sample(False, fraction, _SEED).collect()]
-    sample.sort()
-    bounds: list[tuple] = []
-    for j in range(1, buckets):
-        b = sample[(j * len(sample)) // buckets] if sample else None
-        if b is not None and (not bounds or b > bounds[-1]):
-            bounds.append(b)
-    if not bounds:
-        return keyed.withColumn("_bucket", F.lit(0)), keys
-    return keyed.withColumn("_bucket", _bucket_of(keys, bounds)), keys
-
-
-def _offsets(bucketed: DataFrame) -> DataFrame:
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+def _ranged(df: DataFrame, order: Sequence[OrderSpec], partitions: int | None, sort: bool):
+    """Keys added, range-partitioned (and sorted), checkpointed; with _pid."""
+    checkpoint_dir(df.sparkSession)
+    spec = _key_columns(order)
+    keys = [n for n, _ in spec]
+    keyed = df.select("*", *[c.alias(n) for n, c in spec])
+    cols = [F.col(k) for k in keys]
+    ranged = keyed.repartitionByRange(partitions, *cols) if partitions else keyed.repartitionByRange(*cols)
+    if sort:
+        ranged = ranged.sortWithinPartitions(*cols)
+    ranged = ranged.checkpoint()
+    return ranged.withColumn("_pid", F.spark_partition_id()), keys
+
+
+def _offsets(ranged: DataFrame) -> DataFrame:
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     return counts.select(
-        "_bucket",
+        "_pid",
         "_cnt",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("bigint").alias("_off"),
         F.sum("_cnt").over(Window.partitionBy()).cast("bigint").alias("_n"),
@@ -124,22 +93,24 @@ def exact_ntile(
     k: int,
     order: Sequence[OrderSpec],
     tile_col: str = "tile",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``tile_col`` = NTILE(k) over ``order``, computed exactly.
 
     ``order`` lists ``(column, descending, nulls_first)`` over numeric
-    columns and must end in a unique key.  The result equals Spark's
+    columns and must end in a unique key.  The result equals
     ``ntile(k)`` over the same order whatever the partitioning.
+    ``partitions`` defaults to the session's shuffle partitions.
     """
-    bucketed, keys = _bucketed(df, order, rows_per_bucket, max_buckets)
-    offsets = _offsets(bucketed)
-    within = Window.partitionBy("_bucket").orderBy(*keys)
-    ranked = bucketed.join(F.broadcast(offsets.select("_bucket", "_off", "_n")), "_bucket")
-    position = F.col("_off") + F.row_number().over(within)
-    out = ranked.withColumn(tile_col, ntile_of_position(position, F.col("_n"), k).cast("bigint"))
-    return out.drop("_bucket", "_off", "_n", *keys)
+    ranged, keys = _ranged(df, order, partitions, sort=True)
+    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    offsets = F.broadcast(_offsets(ranged).select("_pid", "_off", "_n"))
+    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    position = F.col("_off") + index + 1
+    out = ranged.join(offsets, "_pid").withColumn(
+        tile_col, ntile_of_position(position, F.col("_n"), k).cast("bigint")
+    )
+    return out.drop("_pid", "_mid", "_off", "_n", *keys)
 
 
 def approx_ntile(
@@ -147,20 +118,20 @@ def approx_ntile(
     k: int,
     order: Sequence[OrderSpec],
     tile_col: str = "tile",
-    buckets: int = 1000,
+    partitions: int = 256,
 ) -> DataFrame:
     """Tiles from approximate boundaries: no per-row sort or window.
 
-    Rows fall into up to ``buckets`` ordered buckets; each bucket gets the
-    tile of its middle position, so a row's tile is off by at most half a
-    bucket (about ``n / (2 * buckets)`` positions) and higher keys never get
-    a larger tile number.
+    Rows are range-partitioned into ``partitions`` ordered ranges whose sizes
+    are counted exactly; each range gets the tile of its middle position, so
+    a row's tile is off by at most half a range and higher keys never get a
+    larger tile number.
     """
-    bucketed, keys = _bucketed(df, order, rows_per_bucket=1, max_buckets=buckets)
-    offsets = _offsets(bucketed)
+    ranged, keys = _ranged(df, order, partitions, sort=False)
+    offsets = _offsets(ranged)
     middle = F.col("_off") + F.floor((F.col("_cnt") + 1) / 2).cast("bigint")
-    tiles = offsets.select("_bucket", ntile_of_position(middle, F.col("_n"), k).cast("bigint").alias(tile_col))
-    return bucketed.join(F.broadcast(tiles), "_bucket").drop("_bucket", *keys)
+    tiles = offsets.select("_pid", ntile_of_position(middle, F.col("_n"), k).cast("bigint").alias(tile_col))
+    return ranged.join(F.broadcast(tiles), "_pid").drop("_pid", *keys)
 
 
 def share_of_total(df: DataFrame, column: str, alias: str) -> DataFrame:

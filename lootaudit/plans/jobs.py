@@ -11,10 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lootaudit.operators import anomalies as an
+from lootaudit.operators import approx as ax
 from lootaudit.operators import drop_rates as dr
+from lootaudit.operators import exposure as ex
 from lootaudit.operators import features as ft
+from lootaudit.operators import graph as gr
+from lootaudit.operators import lifecycle as lc
+from lootaudit.operators import profile as pf
 from lootaudit.operators import quality as qa
 from lootaudit.operators import revenue as rv
+from lootaudit.operators import scoring as sc
 from lootaudit.operators import segments as sg
 from lootaudit.sources.tables import read_table, read_tables
 
@@ -221,3 +227,63 @@ def run_duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_duplicate_draws(spark: SparkSession, folder: str) -> DataFrame:
     return qa.duplicate_draws(*_t(spark, folder, "gacha_results"))
+
+
+# Lifecycle, graph, profile, sketches and scoring
+
+
+def run_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return lc.cohort_retention(*_t(spark, folder, "users", "login_sessions"))
+
+
+def run_onboarding_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return lc.onboarding_funnel(*_t(spark, folder, "onboarding_events"))
+
+
+def run_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return gr.account_clusters(*_t(spark, folder, "device_accounts"))
+
+
+def run_cluster_refund_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return gr.cluster_refund_concentration(*_t(spark, folder, "device_accounts", "payments"))
+
+
+def run_user_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return pf.user_profile(*_t(spark, folder, "users", "payments", "device_accounts", "login_sessions"))
+
+
+def run_approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_spend_quantiles(*_t(spark, folder, "payments"))
+
+
+def run_approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_daily_active_users(*_t(spark, folder, "login_sessions"))
+
+
+def run_approx_device_account_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_device_account_counts(*_t(spark, folder, "device_accounts"))
+
+
+def run_approx_spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_spend_tiers(*_t(spark, folder, "payments"))
+
+
+def run_abnormal_payer_model(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.abnormal_payer_model(
+        *_t(
+            spark,
+            folder,
+            "users",
+            "payments",
+            "device_accounts",
+            "gacha_results",
+            "login_sessions",
+            "ground_truth_labels",
+        )
+    )
+
+
+def run_distorted_banner_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.distorted_banner_exposure(
+        *_t(spark, folder, "gacha_results", "probability_disclosure", "ground_truth_labels")
+    )
