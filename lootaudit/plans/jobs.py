@@ -22,7 +22,10 @@ from lootaudit.operators import quality as qa
 from lootaudit.operators import revenue as rv
 from lootaudit.operators import scoring as sc
 from lootaudit.operators import segments as sg
+from lootaudit.plans import storage as st
+from lootaudit.session import job_dir
 from lootaudit.sources.tables import read_table, read_tables
+from lootaudit.streaming import payment_streams as ps
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -287,3 +290,60 @@ def run_distorted_banner_exposure(spark: SparkSession, folder: str) -> DataFrame
     return ex.distorted_banner_exposure(
         *_t(spark, folder, "gacha_results", "probability_disclosure", "ground_truth_labels")
     )
+
+
+# Stored tables and streams.  Output goes to a stable folder per job and
+# input folder under the session warehouse, so reruns replace (or, for
+# streams, resume) their own earlier output.
+
+
+def run_load_game_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return st.load_game_tables(spark, folder, job_dir(spark, "load_game_tables", folder))
+
+
+def run_quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return st.quarantine_invalid_rows(
+        spark, read_tables(spark, folder), job_dir(spark, "quarantine_invalid_rows", folder)
+    )
+
+
+def run_write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return st.write_clustered_tables(
+        spark, read_tables(spark, folder), job_dir(spark, "write_clustered_tables", folder)
+    )
+
+
+def run_merge_refund_updates(spark: SparkSession, folder: str) -> DataFrame:
+    (payments,) = _t(spark, folder, "payments")
+    return st.merge_refund_updates(spark, payments, job_dir(spark, "merge_refund_updates", folder))
+
+
+_FEED = "payments.parquet"
+
+
+def run_payment_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ps.payment_stream_ingest(spark, folder, job_dir(spark, "payment_stream_ingest", folder), _FEED)
+
+
+def run_hourly_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return ps.hourly_revenue_stream(spark, folder, job_dir(spark, "hourly_revenue_stream", folder), _FEED)
+
+
+def run_night_payment_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    (links,) = _t(spark, folder, "device_accounts")
+    return ps.night_payment_monitor(
+        spark, folder, links, job_dir(spark, "night_payment_monitor", folder), pattern=_FEED
+    )
+
+
+def run_stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    (users,) = _t(spark, folder, "users")
+    return ps.stream_quality_counts(
+        spark, folder, users, job_dir(spark, "stream_quality_counts", folder), pattern=_FEED
+    )
+
+
+def run_full_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from lootaudit.plans.audit import full_audit_run
+
+    return full_audit_run(spark, folder, job_dir(spark, "full_audit_run", folder))

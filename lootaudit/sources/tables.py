@@ -34,10 +34,12 @@ def read_tables(spark: SparkSession, folder: str, names=TABLE_NAMES) -> dict[str
     return {n: read_table(spark, folder, n) for n in names}
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, from_text: bool = False) -> DataFrame:
     """Select the declared columns by position and cast them to declared types.
 
-    A value that cannot be cast raises an error when the job runs.
+    A value that cannot be cast raises an error when the job runs.  With
+    ``from_text`` the input columns are CSV text: ``t``/``f`` are booleans
+    and an empty cell of a typed column is NULL.
     """
     schema = SCHEMAS[name]
     if len(df.columns) != len(schema.fields):
@@ -47,6 +49,9 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for src, field in zip(df.columns, schema.fields):
         c = F.col(f"`{src}`")
+        if not from_text:
+            cols.append(c.cast(field.dataType).alias(field.name))
+            continue
         if isinstance(field.dataType, T.BooleanType):
             # t/f as written by relational exports, plus true/false.
             c = c.cast("string")
@@ -78,7 +83,4 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         .schema(text_schema)
         .csv(path)
     )
-    # An unquoted empty cell arrives as NULL only if nullValue matches it, so
-    # map the empty cell explicitly: the CSV reader reports it as "" for
-    # quoted and as NULL for unquoted cells once emptyValue is set.
-    return conform(raw, name)
+    return conform(raw, name, from_text=True)
