@@ -55,3 +55,28 @@ def user_profile(
         F.coalesce("active_week4", F.lit(False)).alias("active_week4"),
         "monthly_std",
     )
+
+
+USER_PROFILE_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT device_id, user_id FROM device_accounts WHERE device_id IS NOT NULL AND user_id IS NOT NULL),
+dev AS (SELECT device_id, count(*) AS n FROM pairs GROUP BY device_id),
+flag AS (SELECT p.user_id, CASE WHEN max(d.n) >= 6 THEN 'suspect' ELSE 'normal' END AS device_flag
+         FROM pairs p JOIN dev d USING (device_id) GROUP BY p.user_id),
+pay AS (SELECT user_id, count(*) AS n, sum(amount) AS gross, sum(amount) FILTER (WHERE NOT is_refunded) AS kept,
+               count(*) FILTER (WHERE is_refunded) AS refunded
+        FROM payments WHERE user_id IS NOT NULL GROUP BY user_id),
+span AS (SELECT user_id, max(login_date) - min(login_date) AS d FROM login_sessions GROUP BY user_id),
+ms AS (SELECT user_id, date_trunc('month', payment_time) AS m, sum(amount) AS a
+       FROM payments WHERE user_id IS NOT NULL AND payment_time IS NOT NULL GROUP BY 1, 2),
+vol AS (SELECT user_id, round(stddev_samp(a), 4) AS s FROM ms GROUP BY user_id)
+SELECT u.user_id, coalesce(p.n, 0) AS payment_count, CAST(coalesce(p.gross, 0) AS BIGINT) AS gross_amount,
+       CAST(CASE WHEN f.device_flag = 'normal' THEN coalesce(p.kept, 0) ELSE 0 END AS BIGINT) AS net_amount,
+       CASE WHEN p.n > 0 THEN ((2000 * p.refunded + p.n) // (2 * p.n)) / 10.0 END AS refund_rate_pct,
+       f.device_flag, CAST(s.d AS BIGINT) AS active_days,
+       EXISTS (SELECT 1 FROM login_sessions l WHERE l.user_id = u.user_id
+               AND l.login_date BETWEEN u.signup_date + 21 AND u.signup_date + 27) AS active_week4,
+       v.s AS monthly_std
+FROM users u LEFT JOIN pay p USING (user_id) LEFT JOIN flag f USING (user_id)
+     LEFT JOIN span s USING (user_id) LEFT JOIN vol v USING (user_id)
+"""
