@@ -59,6 +59,10 @@ def run_monthly_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return rv.monthly_net_revenue(*_t(spark, folder, "payments", "device_accounts"))
 
 
+def run_cluster_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return rv.cluster_net_revenue(*_t(spark, folder, "payments", "device_accounts"))
+
+
 def run_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return rv.daily_revenue(*_t(spark, folder, "payments"))
 
@@ -195,6 +199,10 @@ def run_night_payment_share(spark: SparkSession, folder: str) -> DataFrame:
     return an.night_payment_share(*_t(spark, folder, "payments", "device_accounts"))
 
 
+def run_refund_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return an.refund_latency(*_t(spark, folder, "payments", "device_accounts"))
+
+
 def run_payment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return an.payment_gaps(*_t(spark, folder, "payments"))
 

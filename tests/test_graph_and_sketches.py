@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lootaudit import vocabulary as V
+from lootaudit.operators import features as ft
+from lootaudit.operators import graph as gr
+from lootaudit.operators import revenue as rv
 from lootaudit.plans import jobs
 from tests.conftest import data_dir
 
@@ -46,6 +52,43 @@ def test_account_clusters_equal_union_find(spark, dataset):
     assert got == want
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_cluster_flags_follow_union_find_and_cover_device_flags(spark, dataset):
+    folder = data_dir(dataset)
+    links = spark.read.parquet(f"{folder}/device_accounts.parquet")
+    got = {r["user_id"]: r["device_flag"] for r in gr.cluster_suspect_flags(links).collect()}
+    want = {u: V.SUSPECT if size >= 6 else V.NORMAL
+            for u, (_, size, _) in _union_find_clusters(pd.read_parquet(f"{folder}/device_accounts.parquet")).items()}
+    assert got == want
+    device = {r["user_id"]: r["device_flag"] for r in ft.shared_device_flags(links).collect()}
+    assert set(device) == set(got)
+    assert all(got[u] == V.SUSPECT for u, f in device.items() if f == V.SUSPECT)
+
+
+def test_cluster_rule_catches_ring_spread_over_small_devices(spark):
+    # Made-up links: eight accounts chained over four devices of at most
+    # three accounts each, plus a lone account.
+    links = spark.createDataFrame(
+        [("a", 1), ("a", 2), ("a", 3), ("b", 3), ("b", 4), ("c", 4), ("c", 5), ("c", 6),
+         ("d", 6), ("d", 7), ("d", 8), ("e", 9)],
+        "device_id string, user_id bigint",
+    )
+    payments = spark.createDataFrame(
+        [(1, 1, Decimal(100), False), (2, 5, Decimal(200), False), (3, 8, Decimal(300), True),
+         (4, 9, Decimal(400), False)],
+        "payment_id bigint, user_id bigint, amount decimal(12,0), is_refunded boolean",
+    )
+    rows = {r["suspect_rule"]: r for r in rv.cluster_net_revenue(payments, links).collect()}
+    assert rows[rv.SUSPECT_RULE_DEVICE]["suspect_accounts"] == 0
+    assert rows[rv.SUSPECT_RULE_DEVICE]["abnormal_remaining_revenue"] is None
+    assert rows[rv.SUSPECT_RULE_DEVICE]["final_net_revenue"] == 700
+    assert rows[rv.SUSPECT_RULE_CLUSTER]["suspect_accounts"] == 8
+    assert rows[rv.SUSPECT_RULE_CLUSTER]["abnormal_remaining_revenue"] == 300
+    assert rows[rv.SUSPECT_RULE_CLUSTER]["final_net_revenue"] == 400
+    for r in rows.values():
+        assert (r["gross_revenue"], r["refunded_amount"], r["refund_adjusted_net_revenue"]) == (1000, 300, 700)
+
+
 def test_cluster_refund_concentration_matches_brute_force(spark):
     folder = data_dir("odd")
     clusters = _union_find_clusters(pd.read_parquet(f"{folder}/device_accounts.parquet"))
