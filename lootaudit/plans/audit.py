@@ -43,9 +43,11 @@ AUDIT_ORDER = [
     ("payment_hours_by_device_flag", jobs.run_payment_hours_by_device_flag),
     ("night_payment_share", jobs.run_night_payment_share),
     ("refund_bursts", jobs.run_refund_bursts),
+    ("refund_latency", jobs.run_refund_latency),
     ("detection_quality", jobs.run_detection_quality),
     ("refund_device_overlap", jobs.run_refund_device_overlap),
     ("cluster_refund_concentration", jobs.run_cluster_refund_concentration),
+    ("cluster_net_revenue", jobs.run_cluster_net_revenue),
     ("net_revenue", jobs.run_net_revenue),
     ("revenue_waterfall", jobs.run_revenue_waterfall),
     ("top_tier_shift", jobs.run_top_tier_shift),

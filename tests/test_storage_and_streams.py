@@ -173,3 +173,21 @@ def test_stream_quality_counts_equal_counts_at_rest(spark, feed, tables):
     assert got["invalid_amount"][0] == pay.where("amount <= 0").count()
     assert got["null_amount"][0] == pay.where("amount IS NULL").count()
     assert got["refund_missing_time"][0] == pay.where("is_refunded AND refund_time IS NULL").count()
+
+
+def test_full_audit_stores_every_report_in_order(spark):
+    from lootaudit.plans import audit, jobs
+
+    folder = data_dir("odd")
+    target = tempfile.mkdtemp(prefix="run-audit-")
+    steps = audit.full_audit_run(spark, folder, target).orderBy("step").collect()
+    assert [r["report_name"] for r in steps] == [name for name, _ in audit.AUDIT_ORDER]
+    assert [r["step"] for r in steps] == list(range(1, len(audit.AUDIT_ORDER) + 1))
+    by_name = {r["report_name"]: r for r in steps}
+    for name, job in [("net_revenue", jobs.run_net_revenue), ("refund_latency", jobs.run_refund_latency),
+                      ("cluster_net_revenue", jobs.run_cluster_net_revenue),
+                      ("drop_rate_by_banner", jobs.run_drop_rate_by_banner)]:
+        stored = spark.read.parquet(by_name[name]["path"])
+        direct = job(spark, folder)
+        assert by_name[name]["row_count"] == stored.count()
+        assert _same_multiset(stored, direct)
