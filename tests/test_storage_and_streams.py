@@ -191,3 +191,19 @@ def test_full_audit_stores_every_report_in_order(spark):
         direct = job(spark, folder)
         assert by_name[name]["row_count"] == stored.count()
         assert _same_multiset(stored, direct)
+
+
+def test_registered_views_answer_sql(spark, tables):
+    from lootaudit.operators import drop_rates as dr
+    from lootaudit.operators.features import draw_detail
+
+    names = st.register_views(spark, tables)
+    assert set(names) == set(TABLE_NAMES) | {st.DRAW_DETAIL_VIEW}
+    assert _same_multiset(spark.table(st.DRAW_DETAIL_VIEW),
+                          draw_detail(tables["gacha_results"], tables["probability_disclosure"]))
+    by_sql = {r["banner_type"]: r["draw_count"] for r in spark.sql(
+        f"SELECT banner_type, count(*) AS draw_count FROM {st.DRAW_DETAIL_VIEW} GROUP BY banner_type").collect()}
+    by_df = {r["banner_type"]: r["draw_count"] for r in dr.drop_rate_by_banner_type(
+        tables["gacha_results"], tables["probability_disclosure"]).collect()}
+    assert by_sql == by_df
+    assert spark.sql("SELECT count(*) AS n FROM payments").first()["n"] == tables["payments"].count()
