@@ -52,15 +52,23 @@ def payer_stats(payments: DataFrame) -> DataFrame:
 SPEND_ORDER = [("total_amount", True, True), ("user_id", False, False)]
 
 
-def spend_tiers(payments: DataFrame, tiles: int = 5) -> DataFrame:
+def spend_tiers(payments: DataFrame, tiles: int = 5, users: DataFrame | None = None) -> DataFrame:
     """Equal-count tiers of payers by gross spend; tier 1 spends most.
 
     A payer is a non-NULL ``user_id`` of payments, known in ``users`` or
     not.  Totals include refunds and repeats and ignore NULL amounts; a
     payer with only NULL amounts has a NULL total and sorts first.  Ties go
-    to the lower ``user_id``.
+    to the lower ``user_id``.  When ``users`` is given, every distinct user
+    of it is ranked instead, users with no payment at a count and total of 0.
     """
     stats = payer_stats(payments).select("user_id", "payment_count", "total_amount")
+    if users is not None:
+        everyone = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+        stats = everyone.join(stats, "user_id", "left").select(
+            "user_id",
+            F.coalesce("payment_count", F.lit(0)).alias("payment_count"),
+            F.when(F.col("payment_count").isNull(), F.lit(0)).otherwise(F.col("total_amount")).alias("total_amount"),
+        )
     ranked = exact_ntile(stats, tiles, SPEND_ORDER, tile_col="tier")
     return ranked.select(
         F.col("user_id").cast("bigint"),
@@ -226,16 +234,26 @@ def device_account_counts(links: DataFrame) -> DataFrame:
 
 
 def shared_device_flags(
-    links: DataFrame, min_accounts: int = V.SHARED_DEVICE_MIN_ACCOUNTS
+    links: DataFrame, min_accounts: int = V.SHARED_DEVICE_MIN_ACCOUNTS, grain: str = "user"
 ) -> DataFrame:
     """One row per linked user: ``suspect`` if any device has ``min_accounts``+ users.
 
     Counting happens per device on distinct links and the join back is on
     the device, so no pairs of accounts are ever formed; a device shared by
-    a huge number of accounts is split by adaptive skew handling.
+    a huge number of accounts is split by adaptive skew handling.  With
+    ``grain="link"`` the result has one row per distinct (device_id,
+    user_id) link instead, flagged by that device alone.
     """
+    if grain not in ("user", "link"):
+        raise ValueError(f"grain must be 'user' or 'link', not {grain!r}")
     pairs = device_links(links)
     counts = pairs.groupBy("device_id").agg(F.count(F.lit(1)).alias("_n"))
+    if grain == "link":
+        return pairs.join(counts, "device_id").select(
+            "device_id",
+            F.col("user_id").cast("bigint"),
+            F.when(F.col("_n") >= min_accounts, F.lit(V.SUSPECT)).otherwise(F.lit(V.NORMAL)).alias("device_flag"),
+        )
     per_user = pairs.join(counts, "device_id").groupBy("user_id").agg(
         F.max(F.col("_n") >= min_accounts).alias("_shared")
     )

@@ -150,3 +150,41 @@ def test_empty_inputs(spark):
     links = _df(spark, "device_accounts", [])
     assert rv.net_revenue(p, links).collect()[0]["gross_revenue"] is None
     assert an.refund_rate_deciles(p).count() == 0
+
+
+def test_spend_tiers_over_all_users_match_sql(spark):
+    from tests.compare import assert_same, duck_rows, spark_rows
+    from tests.conftest import data_dir, duck_for
+    from lootaudit.sources.tables import read_tables
+
+    folder = data_dir("odd")
+    t = read_tables(spark, folder)
+    got = spark_rows(ft.spend_tiers(t["payments"], 5, users=t["users"]))
+    want = duck_rows(duck_for(folder), """
+        WITH p AS (SELECT user_id, count(*) AS c, sum(amount) AS s FROM payments
+                   WHERE user_id IS NOT NULL GROUP BY user_id),
+        u AS (SELECT DISTINCT user_id FROM users WHERE user_id IS NOT NULL),
+        r AS (SELECT u.user_id, coalesce(p.c, 0) AS c,
+                     CASE WHEN p.c IS NULL THEN 0 ELSE p.s END AS s FROM u LEFT JOIN p USING (user_id))
+        SELECT user_id, c, CAST(s AS BIGINT), ntile(5) OVER (ORDER BY s DESC NULLS FIRST, user_id) FROM r""")
+    assert_same(got, want, what="spend_tiers over users")
+    zero = [r for r in got if r[1] == 0]
+    assert zero and all(r[2] == 0 for r in zero)
+
+
+def test_link_grain_flags_match_sql(spark):
+    from tests.compare import assert_same, duck_rows, spark_rows
+    from tests.conftest import data_dir, duck_for
+
+    folder = data_dir("odd")
+    links = spark.read.parquet(f"{folder}/device_accounts.parquet")
+    got = spark_rows(ft.shared_device_flags(links, grain="link"))
+    want = duck_rows(duck_for(folder), """
+        WITH pairs AS (SELECT DISTINCT device_id, user_id FROM device_accounts
+                       WHERE device_id IS NOT NULL AND user_id IS NOT NULL),
+        dev AS (SELECT device_id, count(*) AS n FROM pairs GROUP BY device_id)
+        SELECT device_id, user_id, CASE WHEN n >= 6 THEN 'suspect' ELSE 'normal' END
+        FROM pairs JOIN dev USING (device_id)""")
+    assert_same(got, want, what="link flags")
+    per_user = {r["user_id"]: r["device_flag"] for r in ft.shared_device_flags(links).collect()}
+    assert {r[1] for r in got if r[2] == "suspect"} == {u for u, f in per_user.items() if f == "suspect"}
