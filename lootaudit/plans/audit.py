@@ -44,6 +44,7 @@ AUDIT_ORDER = [
     ("night_payment_share", jobs.run_night_payment_share),
     ("refund_bursts", jobs.run_refund_bursts),
     ("refund_latency", jobs.run_refund_latency),
+    ("spend_around_device_link", jobs.run_spend_around_device_link),
     ("detection_quality", jobs.run_detection_quality),
     ("refund_device_overlap", jobs.run_refund_device_overlap),
     ("cluster_refund_concentration", jobs.run_cluster_refund_concentration),

@@ -203,6 +203,10 @@ def run_refund_latency(spark: SparkSession, folder: str) -> DataFrame:
     return an.refund_latency(*_t(spark, folder, "payments", "device_accounts"))
 
 
+def run_spend_around_device_link(spark: SparkSession, folder: str) -> DataFrame:
+    return an.spend_around_device_link(*_t(spark, folder, "payments", "device_accounts"))
+
+
 def run_payment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return an.payment_gaps(*_t(spark, folder, "payments"))
 
