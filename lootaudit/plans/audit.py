@@ -36,6 +36,7 @@ AUDIT_ORDER = [
     ("drop_rate_by_pity_stage", jobs.run_drop_rate_by_pity_stage),
     ("drop_rate_by_banner", jobs.run_drop_rate_by_banner),
     ("drop_rate_significance", jobs.run_drop_rate_significance),
+    ("effective_drop_rate", jobs.run_effective_drop_rate),
     ("pity_sequence_audit", jobs.run_pity_sequence_audit),
     ("refund_rate_deciles", jobs.run_refund_rate_deciles),
     ("accounts_per_device", jobs.run_accounts_per_device),

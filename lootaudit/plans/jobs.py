@@ -168,6 +168,10 @@ def run_drop_rate_by_banner(spark: SparkSession, folder: str) -> DataFrame:
     return dr.drop_rate_by_banner(*_t(spark, folder, "gacha_results", "probability_disclosure"))
 
 
+def run_effective_drop_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return dr.effective_drop_rate(*_t(spark, folder, "gacha_results", "probability_disclosure"))
+
+
 def run_drop_rate_significance(spark: SparkSession, folder: str) -> DataFrame:
     return dr.drop_rate_significance(*_t(spark, folder, "gacha_results", "probability_disclosure"))
 

@@ -188,3 +188,23 @@ def test_link_grain_flags_match_sql(spark):
     assert_same(got, want, what="link flags")
     per_user = {r["user_id"]: r["device_flag"] for r in ft.shared_device_flags(links).collect()}
     assert {r[1] for r in got if r[2] == "suspect"} == {u for u, f in per_user.items() if f == "suspect"}
+
+
+def test_guaranteed_rate_equals_mean_draws_between_legendaries(spark):
+    from pyspark.sql import functions as F
+
+    from lootaudit.operators import drop_rates as dr
+
+    cases = [(Decimal("0.0200"), 80), (Decimal("0.0300"), 100), (Decimal("0.0000"), 50),
+             (Decimal("0.0150"), 0), (Decimal("1.0000"), 10), (Decimal("0.5000"), 1)]
+    df = spark.createDataFrame(cases, "p decimal(6,4), t int")
+    got = [r["r"] for r in df.select(dr.guaranteed_rate(F.col("p"), F.col("t")).alias("r")).collect()]
+    for (p, t), r in zip(cases, got):
+        q = float(p)
+        if t <= 0:
+            want = q
+        else:
+            # Mean draws per legendary: P(no legendary in the first k draws), k = 0 .. t-1.
+            mean_draws = sum((1 - q) ** k for k in range(t))
+            want = 1 / mean_draws
+        assert abs(r - want) < 1e-12, (p, t, r, want)
