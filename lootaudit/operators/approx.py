@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootaudit.functions.joins import broadcast_if_small
 from lootaudit.functions.ranking import approx_ntile
 from lootaudit.operators.features import SPEND_ORDER, payer_stats
 
@@ -50,7 +49,9 @@ def approx_daily_active_users(logins: DataFrame) -> DataFrame:
     """Approximate distinct users per login day; exact for days under 100 users."""
     rows = logins.where(F.col("user_id").isNotNull()).select("login_date", "user_id")
     est = rows.groupBy("login_date").agg(F.approx_count_distinct("user_id", RSD).alias("_est"))
-    small = broadcast_if_small(est.where(F.col("_est") < EXACT_BELOW_ESTIMATE).select("login_date"))
+    # Adaptive execution sees the real size of the small-day set and
+    # broadcasts it when it is small, without a separate pass to measure it.
+    small = est.where(F.col("_est") < EXACT_BELOW_ESTIMATE).select("login_date")
     j = _exact_small_groups(rows, "login_date", "user_id", est, small)
     return j.select("login_date", F.coalesce("_exact", "_est").cast("bigint").alias("active_users"))
 

@@ -185,3 +185,23 @@ def test_model_ignores_held_out_labels(spark):
     b = {r[0]: r[1] for r in abnormal_payer_model(*args, flipped).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_distorted_banner_exposure_matches_sql(spark, dataset):
+    from lootaudit.operators import drop_rates as dr
+    from tests.compare import assert_same, duck_rows, spark_rows
+    from tests.conftest import duck_for
+
+    folder = data_dir(dataset)
+    got = spark_rows(jobs.run_distorted_banner_exposure(spark, folder))
+    want = duck_rows(duck_for(folder), f"""
+        WITH sig AS ({dr.DROP_RATE_SIGNIFICANCE_SQL}),
+        bad AS (SELECT banner_id FROM sig WHERE below_disclosed),
+        d AS (SELECT g.user_id, g.banner_id, b.banner_id IS NOT NULL AS is_bad
+              FROM gacha_results g LEFT JOIN bad b USING (banner_id) WHERE g.user_id IS NOT NULL),
+        u AS (SELECT user_id, count(*) AS n, count(*) FILTER (WHERE is_bad) AS nb,
+                     count(DISTINCT banner_id) FILTER (WHERE is_bad) AS bb FROM d GROUP BY user_id)
+        SELECT u.user_id, n, nb, bb, nb > 0, l.is_probability_distorted_banner
+        FROM u LEFT JOIN ground_truth_labels l USING (user_id)""")
+    assert_same(got, want, what="distorted_banner_exposure")
