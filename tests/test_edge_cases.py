@@ -208,3 +208,29 @@ def test_guaranteed_rate_equals_mean_draws_between_legendaries(spark):
             mean_draws = sum((1 - q) ** k for k in range(t))
             want = 1 / mean_draws
         assert abs(r - want) < 1e-12, (p, t, r, want)
+
+
+def test_refund_latency_hand_worked(spark):
+    t0 = TS(2025, 2, 1, 10, 0)
+    h = dt.timedelta(hours=1)
+    pay = _df(spark, "payments", [
+        _pay(1, 1, 100, True, t0, refund_time=t0 - h),              # refunded an hour before paying
+        _pay(2, 1, 100, True, t0, refund_time=t0 + h / 2),          # 0.5 h
+        _pay(3, 1, 100, True, t0, refund_time=t0 + 2 * h),          # 2 h
+        _pay(4, 1, 100, True, t0, refund_time=t0 + 240 * h),        # 10 days
+        _pay(5, 1, 100, True, t0, refund_time=None),                # time missing
+        _pay(6, 1, 100, False, t0),                                 # not refunded: left out
+        _pay(7, 2, 100, True, t0, refund_time=t0 + 30 * h),         # unlinked payer
+    ])
+    links = _df(spark, "device_accounts", [{"device_id": "d1", "user_id": 1}])
+    got = {(r["device_flag"], r["latency_bucket"]): (r["refund_count"], r["pct_of_flag_refunds"], r["cumulative_pct"],
+                                                     r["avg_latency_hours"])
+           for r in an.refund_latency(pay, links).collect()}
+    assert got == {
+        ("normal", "0_before_payment"): (1, 20.0, 20.0, -1.0),
+        ("normal", "1_under_1h"): (1, 20.0, 40.0, 0.5),
+        ("normal", "2_1h_to_6h"): (1, 20.0, 60.0, 2.0),
+        ("normal", "6_7d_or_more"): (1, 20.0, 80.0, 240.0),
+        ("normal", "9_unknown"): (1, 20.0, 100.0, None),
+        ("none", "4_1d_to_3d"): (1, 100.0, 100.0, 30.0),
+    }
