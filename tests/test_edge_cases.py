@@ -234,3 +234,31 @@ def test_refund_latency_hand_worked(spark):
         ("normal", "9_unknown"): (1, 20.0, 100.0, None),
         ("none", "4_1d_to_3d"): (1, 100.0, 100.0, 30.0),
     }
+
+
+def test_spend_around_device_link_hand_worked(spark):
+    pay = _df(spark, "payments", [
+        _pay(1, 1, 100, False, TS(2025, 2, 9, 23, 59)),    # day before the link
+        _pay(2, 1, 200, True, TS(2025, 2, 10, 0, 0)),      # on the link day
+        _pay(3, 1, 300, False, TS(2025, 3, 1, 12, 0)),     # after
+        _pay(4, 2, 400, True, TS(2025, 1, 5, 12, 0)),      # link date unknown
+        _pay(5, 3, 500, False, TS(2025, 1, 5, 12, 0)),     # before joining the shared device
+        _pay(6, 3, 600, True, TS(2025, 4, 5, 12, 0)),      # after
+    ])
+    link_rows = [{"device_id": "own1", "user_id": 1, "linked_date": D(2025, 2, 10)},
+                 {"device_id": "own1", "user_id": 1, "linked_date": D(2025, 2, 20)},
+                 {"device_id": "own2", "user_id": 2, "linked_date": None},
+                 {"device_id": "own3", "user_id": 3, "linked_date": D(2024, 12, 1)}]
+    # A device shared by six accounts, user 3 among them, linked on 2025-02-01.
+    link_rows += [{"device_id": "shared", "user_id": u, "linked_date": D(2025, 2, 1)} for u in (3, 10, 11, 12, 13, 14)]
+    links = _df(spark, "device_accounts", link_rows)
+    got = {(r["device_flag"], r["period"]): (r["payer_count"], r["payment_count"], r["gross_amount"],
+                                             r["refunded_count"], r["refund_rate_pct"])
+           for r in an.spend_around_device_link(pay, links).collect()}
+    assert got == {
+        ("normal", "1_before_link"): (1, 1, 100, 0, 0.0),
+        ("normal", "2_on_or_after_link"): (1, 2, 500, 1, 50.0),
+        ("normal", "9_unknown"): (1, 1, 400, 1, 100.0),
+        ("suspect", "1_before_link"): (1, 1, 500, 0, 0.0),
+        ("suspect", "2_on_or_after_link"): (1, 1, 600, 1, 100.0),
+    }
