@@ -262,3 +262,22 @@ def test_spend_around_device_link_hand_worked(spark):
         ("suspect", "1_before_link"): (1, 1, 500, 0, 0.0),
         ("suspect", "2_on_or_after_link"): (1, 1, 600, 1, 100.0),
     }
+
+
+def test_refund_bursts_across_the_chunk_edge(spark):
+    def big(i, user, when):
+        return _pay(i, user, 50000, True, when)
+
+    pay = _df(spark, "payments", [
+        # User 1: one payment late on day 1, two early on day 2; the third closes the window.
+        big(1, 1, TS(2025, 3, 1, 23, 0)), big(2, 1, TS(2025, 3, 2, 1, 0)), big(3, 1, TS(2025, 3, 2, 2, 0)),
+        # User 2: the first payment falls just outside the window of the third.
+        big(4, 2, TS(2025, 3, 1, 1, 0)), big(5, 2, TS(2025, 3, 2, 0, 30)), big(6, 2, TS(2025, 3, 2, 1, 30)),
+        # User 3: the same, but the third lands exactly 24 hours after the first (ends included).
+        big(7, 3, TS(2025, 3, 1, 1, 0)), big(8, 3, TS(2025, 3, 2, 0, 30)), big(9, 3, TS(2025, 3, 2, 1, 0)),
+        # User 4: many payments inside one day.
+        *[big(100 + k, 4, TS(2025, 3, 5, 10, k)) for k in range(20)],
+    ])
+    links = _df(spark, "device_accounts", [{"device_id": f"d{u}", "user_id": u} for u in (1, 2, 3, 4)])
+    r = an.refund_bursts(pay, links).collect()
+    assert [(x["device_flag"], x["user_count"], x["burst_user_count"]) for x in r] == [("normal", 4, 3)]
