@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lootaudit.llm.exact_dedup import exact_duplicates
+from lootaudit.llm.line_dedup import deduplicate_lines
+from lootaudit.llm.mixing import mix_sources
 from lootaudit.llm.near_duplicates import near_duplicates
+from lootaudit.llm.sharding import shuffle_into_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +19,26 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 75 % of their five-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its repeated and nearly repeated lines removed."""
+    return deduplicate_lines(_table(spark, folder, "documents"))
+
+
+def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix with source weights 1, 2, 3 in turn takes."""
+    mixed = mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that differ in white space at most."""
+    return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in a uniform shuffle over 40 shards of equal row counts."""
+    dealt = shuffle_into_shards(_table(spark, folder, "documents"), shards=40)
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return dealt.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)

@@ -155,3 +155,35 @@ def linked_components(
     joined = renamed.select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b"))
     roots = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
     return connected_components(joined.union(roots), "a", "b")
+
+
+def confirm_on_sets(sets_of: Callable[[DataFrame], DataFrame], part: int, whole: int) -> Callable[[DataFrame], DataFrame]:
+    """A ``confirm`` that keeps pairs with whole * intersection size >= part * union size.
+
+    ``sets_of`` takes a table of ids and returns ``id`` and ``values``: the sorted
+    distinct 64-bit members of each set as one binary value.
+    """
+
+    def compare(batches):
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column("_sa").to_pylist(), batch.column("_sb").to_pylist(), strict=True):
+                both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
+                both.sort()
+                common = int((both[1:] == both[:-1]).sum())
+                keep.append(whole * common >= part * (len(both) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint()
+        both = pairs.join(sets.toDF("a", "_sa"), "a").join(sets.toDF("b", "_sb"), "b")
+        return both.mapInArrow(compare, "a bigint, b bigint")
+
+    return confirm
+
+
+def set_values(values: np.ndarray, bounds: np.ndarray, at: np.ndarray | None = None) -> pa.Array:
+    """Each set (or those at the given places) as one binary value."""
+    places = range(len(bounds) - 1) if at is None else at.tolist()
+    return pa.array([values[bounds[i] : bounds[i + 1]].tobytes() for i in places], pa.binary())

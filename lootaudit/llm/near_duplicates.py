@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
 from lootaudit.llm.bitfilter import BitFilter, slot_of
-from lootaudit.llm.linking import linked_components, register_rows, registers
+from lootaudit.llm.linking import confirm_on_sets, linked_components, register_rows, registers, set_values
 from lootaudit.session import checkpoint_dir
 
 
@@ -48,8 +48,8 @@ def _digests(documents: DataFrame, words: int, functions: int) -> DataFrame:
     return documents.mapInArrow(digest, schema)
 
 
-def _confirm(documents: DataFrame, classes: DataFrame, words: int, part: int, whole: int):
-    """Keeps the pairs of classes with whole * intersection >= part * union, on full sets."""
+def _sets_of(documents: DataFrame, classes: DataFrame, words: int):
+    """Reads the full shingle sets of given classes from their first document."""
 
     def sets_of(ids: DataFrame) -> DataFrame:
         wanted = classes.join(ids, "id", "left_semi").select("id", "set_id", F.col("doc_id").alias("_doc")).checkpoint()
@@ -59,38 +59,20 @@ def _confirm(documents: DataFrame, classes: DataFrame, words: int, part: int, wh
             for batch in batches:
                 batch = batch.filter(pa.array(may.holds(batch.column("slot"))))
                 for at, values, bounds in shingle_sets(batch.column("text"), words):
-                    size = len(bounds) - 1
-                    sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                     yield pa.record_batch(
                         {
-                            "doc_id": batch.column("doc_id").slice(at, size),
+                            "doc_id": batch.column("doc_id").slice(at, len(bounds) - 1),
                             "set_id": pa.array(hashing.fingerprints(values, bounds), pa.binary()),
-                            "shingles": pa.array(sets, pa.binary()),
+                            "values": set_values(values, bounds),
                         }
                     )
 
         texts = documents.select("doc_id", "text", slot_of(F.col("doc_id")).alias("slot"))
-        sets = texts.mapInArrow(read, "doc_id bigint, set_id binary, shingles binary")
+        sets = texts.mapInArrow(read, "doc_id bigint, set_id binary, values binary")
         found = wanted.join(sets, (wanted["set_id"] == sets["set_id"]) & F.col("_doc").eqNullSafe(F.col("doc_id")))
-        return found.select("id", "shingles").dropDuplicates(["id"])
+        return found.select("id", "values").dropDuplicates(["id"])
 
-    def confirmed(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("_sa").to_pylist(), batch.column("_sb").to_pylist(), strict=True):
-                both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(whole * common >= part * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint()
-        both = pairs.join(sets.toDF("a", "_sa"), "a").join(sets.toDF("b", "_sb"), "b")
-        return both.mapInArrow(confirmed, "a bigint, b bigint")
-
-    return confirm
+    return sets_of
 
 
 def near_duplicates(
@@ -122,7 +104,7 @@ def near_duplicates(
         .checkpoint()
         .withColumn("id", F.monotonically_increasing_id())
     )
-    confirm = _confirm(documents, classes, words, similarity_pct, 100)
+    confirm = confirm_on_sets(_sets_of(documents, classes, words), similarity_pct, 100)
     parts = linked_components(classes, rows_per_band, functions, similarity_pct / 100, confirm).checkpoint()
     named = classes.join(parts, classes["id"] == parts["node"], "left").select(
         "set_id", "doc_id", F.coalesce("component", "id").alias("part")
