@@ -113,6 +113,20 @@ def exact_ntile(
     return out.drop("_pid", "_mid", "_off", "_n", *keys)
 
 
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """``df`` plus ``name``: each row's 0-based place in the global ``order``.
+
+    ``order`` may sort any comparable columns and should end in a unique key.
+    No task sorts more than one range of the rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    placed = ranged.join(F.broadcast(_offsets(ranged).select("_pid", "_off")), "_pid")
+    return placed.withColumn(name, F.col("_off") + index).drop("_pid", "_mid", "_off")
+
+
 def approx_ntile(
     df: DataFrame,
     k: int,
