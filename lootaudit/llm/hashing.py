@@ -31,8 +31,7 @@ _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on all input bits."""
-    v = values ^ (values >> np.uint64(32))
-    v = v * np.uint64(0xD6E8FEB86659FD93)
+    v = values * np.uint64(0xD6E8FEB86659FD93)
     v ^= v >> np.uint64(32)
     v *= np.uint64(0xD6E8FEB86659FD93)
     v ^= v >> np.uint64(32)
@@ -101,11 +100,9 @@ def runs(values: np.ndarray, size: int) -> np.ndarray:
     n = len(values) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for i in range(size):
-        out *= _STEP
-        out += values[i : i + n]
-    return mix(out)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers("up", len(values)), out=total[1:])
+    return mix((total[size:] - total[:n]) * _powers("down", n))
 
 
 def shingles(values: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

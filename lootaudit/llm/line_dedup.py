@@ -8,18 +8,22 @@ position) stays in its document and every other one is removed.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
 from lootaudit.llm.bitfilter import BitFilter
-from lootaudit.llm.linking import confirm_on_sets, linked_components, register_rows, registers, set_values
+from lootaudit.llm.linking import linked_components, register_rows, registers
 from lootaudit.session import checkpoint_dir
 
-#: A line's shingles and its hash are taken from its code points.
+#: Texts are worked on in blocks that stay in a core's cache.
+BLOCK_BYTES = 1 << 18
 _CODE_STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -34,14 +38,13 @@ def split_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def line_shingles(lines: pa.Array, size: int):
     """Blocks of (index of the first line, 128-bit line ids, shingles, their bounds)."""
-    for at, data, bounds in hashing.text_blocks(lines, hashing.BLOCK_BYTES // 2):
+    for at, data, bounds in hashing.text_blocks(lines, BLOCK_BYTES):
+        raw = data.tobytes()
         lead = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
-        codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-        values = hashing.mix(codes.astype(np.uint64) * _CODE_STEP + np.uint64(1))
-        shingled, to = hashing.shingles(values, lead, size)
-        # A shingle together with its place in the line makes the line's own hash depend on order.
-        place = np.arange(len(shingled), dtype=np.uint64) - np.repeat(to[:-1], np.diff(to)).astype(np.uint64)
-        yield at, hashing.fingerprints(hashing.mix(shingled + place * _CODE_STEP), to), shingled, to
+        codes = np.frombuffer(raw.decode("utf-8").encode("utf-32-le"), np.uint32)
+        shingled, to = hashing.shingles((codes.astype(np.uint64) + np.uint64(1)) * _CODE_STEP, lead, size)
+        spans = zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
+        yield at, [xxhash.xxh3_128_digest(raw[a:b]) for a, b in spans], shingled, to
 
 
 def _lines(documents: DataFrame, size: int, functions: int) -> DataFrame:
@@ -67,41 +70,40 @@ def _lines(documents: DataFrame, size: int, functions: int) -> DataFrame:
                         "doc_id": batch.column("doc_id").take(pa.array(owner[full + at])),
                         "place": pa.array(place[full + at], pa.int64()),
                         "line": pa.array([ids[i] for i in full.tolist()], pa.binary()),
+                        "text_bytes": pc.binary_length(lines.slice(at, len(ids))).take(pa.array(full)).cast(pa.int64()),
                         "registers": pa.array([signed.get(i) for i in full.tolist()], pa.binary()),
                     }
                 )
 
-    return documents.mapInArrow(sign, "doc_id bigint, place bigint, line binary, registers binary")
+    return documents.mapInArrow(sign, "doc_id bigint, place bigint, line binary, text_bytes bigint, registers binary")
+
+
+def line_sets(lines: pa.Array, size: int):
+    """Blocks of (index of the first line, its distinct shingles, their bounds)."""
+    for at, _, values, to in line_shingles(lines, size):
+        yield at, *hashing.distinct(values, to)
 
 
-def _sets_of(documents: DataFrame, classes: DataFrame, size: int):
-    """Reads the full shingle sets of given lines from the first document that has them."""
+def _texts_of(documents: DataFrame, classes: DataFrame):
+    """Reads given lines from the first document that has them."""
 
-    def sets_of(ids: DataFrame) -> DataFrame:
+    def texts_of(ids: DataFrame) -> DataFrame:
         wanted = classes.join(ids, "id", "left_semi").select("id", "line", F.col("first.doc_id").alias("_doc")).checkpoint()
-        documents_with = BitFilter(wanted, F.col("_doc"))
-        may = BitFilter(wanted, F.col("line"))
+        rows = BitFilter(wanted, F.col("_doc")).keep(documents, F.col("doc_id"))
 
         def read(batches):
             for batch in batches:
                 owner, _, lines = split_lines(batch.column("text"))
-                for at, ids, values, to in line_shingles(lines, size):
-                    full = np.flatnonzero(np.diff(to))
-                    values, to = hashing.distinct(values, to)
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch.column("doc_id").take(pa.array(owner[full + at])),
-                            "line": pa.array([ids[i] for i in full.tolist()], pa.binary()),
-                            "values": set_values(values, to, full),
-                        }
-                    )
+                ids = [xxhash.xxh3_128_digest(line) for line in lines.cast(pa.large_binary()).to_pylist()]
+                docs = batch.column("doc_id").take(pa.array(owner))
+                yield pa.record_batch({"doc_id": docs, "line": pa.array(ids, pa.binary()), "text": lines.cast(pa.string())})
 
-        texts = documents_with.keep(documents, F.col("doc_id"))
-        sets = may.keep(texts.mapInArrow(read, "doc_id bigint, line binary, values binary"), F.col("line"))
-        found = wanted.join(sets, (wanted["line"] == sets["line"]) & F.col("_doc").eqNullSafe(F.col("doc_id")))
-        return found.select("id", "values").dropDuplicates(["id"])
+        lines = rows.mapInArrow(read, "doc_id bigint, line binary, text string")
+        lines = BitFilter(wanted, F.col("line")).keep(lines, F.col("line"))
+        found = wanted.join(lines, (wanted["line"] == lines["line"]) & F.col("_doc").eqNullSafe(F.col("doc_id")))
+        return found.select("id", "text").dropDuplicates(["id"])
 
-    return sets_of
+    return texts_of
 
 
 def repeated_lines(
@@ -123,12 +125,13 @@ def repeated_lines(
     classes = (
         _lines(documents, characters, functions)
         .groupBy("line")
-        .agg(F.min(order).alias("first"), F.first("registers", ignorenulls=True).alias("registers"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(order).alias("first"), F.first("registers", ignorenulls=True).alias("registers"), F.max("text_bytes").alias("text_bytes"), F.count(F.lit(1)).alias("n"))
         .checkpoint()
         .withColumn("id", F.monotonically_increasing_id())
     )
-    confirm = confirm_on_sets(_sets_of(documents, classes, characters), similarity_pct, 100)
-    parts = linked_components(classes, rows_per_band, functions, similarity_pct / 100, confirm).checkpoint()
+    parts = linked_components(
+        classes, rows_per_band, functions, similarity_pct, _texts_of(documents, classes), partial(line_sets, size=characters)
+    ).checkpoint()
     named = classes.join(parts, classes["id"] == parts["node"], "left")
     firsts = named.where("node IS NOT NULL").groupBy("component").agg(F.min("first").alias("stays"))
     repeated = (
@@ -137,7 +140,7 @@ def repeated_lines(
         .select("line", F.coalesce("stays", "first").alias("stays"))
         .checkpoint()
     )
-    found = BitFilter(repeated, F.col("line")).keep(_lines(documents, characters, 0).drop("registers"), F.col("line"))
+    found = BitFilter(repeated, F.col("line")).keep(_lines(documents, characters, 0).drop("registers", "text_bytes"), F.col("line"))
     removed = found.join(repeated, "line").where(order != F.col("stays"))
     return removed.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
 

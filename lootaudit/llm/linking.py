@@ -1,21 +1,22 @@
-"""Link similar items through banded MinHash registers, without forming all pairs.
+"""Link similar texts through banded MinHash registers, without forming all pairs.
 
 An item has an ``id`` and ``registers``: one 16-bit number per hash function.
 Items that agree on all registers of a band share a bucket.  Within a bucket
 
 1. every item is paired with the bucket's smallest and largest id only, the
-   pairs are confirmed exactly, and connected items become components;
+   pairs are confirmed on their full sets, and linked items become components;
 2. in the buckets that still hold several components, items of different
-   components are compared by their registers, block against block, and the
-   pairs that may be similar are confirmed exactly.
+   components are compared, block against block: by registers first, then the
+   items with a likely partner on their full sets.  A block reports only the
+   links that join components.
 
 A group of n similar items thus costs about n pairs rather than n squared, while
-every pair of items that share a bucket is either connected or has been compared.
+any two items that share a bucket are either connected or have been compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,15 @@ from lootaudit.llm.bitfilter import BitFilter
 from lootaudit.session import checkpoint_dir
 
 MANTISSA_BITS = 10
-#: Items of a crowded bucket that meet in one comparison block.
+#: A crowded bucket is split into blocks of so many items and so much text at most.
 BLOCK_ITEMS = 1_500
-#: Rows of buckets that one task compares together.
+BLOCK_TEXT = 8 << 20
+#: Blocks are packed into groups of about so many rows or bytes, compared by one task at a time.
 PACK_ROWS = 20_000
+PACK_TEXT = 16 << 20
+
+#: From texts to blocks of (index of the first text, sorted distinct values, their bounds).
+SetsOf = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
 
 def registers(minima: np.ndarray) -> np.ndarray:
@@ -68,31 +74,28 @@ def least_estimate(threshold: float, functions: int) -> float:
     return threshold - 5 * (threshold * (1 - threshold) / functions) ** 0.5
 
 
-def _pairs_in_blocks(least: float):
-    """Pairs of different components whose registers agree well enough, per bucket block."""
+def _all_sets(sets: SetsOf, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [values[a:b] for _, values, to in sets(texts) for a, b in zip(to[:-1], to[1:], strict=True)]
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("key", "ascending"), ("x", "ascending"), ("y", "ascending")])
-        key, x, y, own, ids, part = (np.asarray(table.column(c)) for c in ("key", "x", "y", "own", "id", "part"))
-        rows = register_matrix(table.column("registers"))
-        new = np.flatnonzero((np.diff(key) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)) + 1
-        left, right = [], []
-        for a, b in zip([0, *new.tolist()], [*new.tolist(), len(key)], strict=True):
-            for i in range(a, b - 1):
-                rest = slice(i + 1, b)
-                may = part[rest] != part[i]
-                if x[i] != y[i]:
-                    may &= own[rest] != own[i]
-                at = np.flatnonzero(may) + i + 1
-                if len(at):
-                    near = at[similarity((rows[at] == rows[i]).sum(1), rows.shape[1]) >= least]
-                    left.append(np.minimum(ids[near], ids[i]))
-                    right.append(np.maximum(ids[near], ids[i]))
-        none = [np.zeros(0, np.int64)]
-        found = np.unique(np.stack([np.concatenate(left or none), np.concatenate(right or none)]), axis=1)
-        return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
-
-    return compare
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = np.concatenate([a, b])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, sets: SetsOf, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets have a Jaccard similarity of ``percent`` % or more."""
+
+    def compare(batches):
+        for batch in batches:
+            left, right = _all_sets(sets, batch.column("_ta")), _all_sets(sets, batch.column("_tb"))
+            keep = [_alike(x, y, percent) for x, y in zip(left, right, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    both = pairs.join(texts.toDF("a", "_ta"), "a").join(texts.toDF("b", "_tb"), "b")
+    return both.mapInArrow(compare, "a bigint, b bigint")
 
 
 def _likely(pairs: DataFrame, items: DataFrame, least: float) -> DataFrame:
@@ -109,81 +112,123 @@ def _likely(pairs: DataFrame, items: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(kept, "a bigint, b bigint")
 
 
+def _partners(table: pa.Table, rows_per_band: int, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """In a table sorted by block: each row with the later rows that may be linked with it.
+
+    Two items meet only in the bucket of the first band on which they agree.
+    """
+    key, x, y, own, band, part = (np.asarray(table.column(c)) for c in ("key", "x", "y", "own", "band", "part"))
+    rows = register_matrix(table.column("registers"))
+    new = np.flatnonzero((np.diff(key) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)) + 1
+    for a, b in zip([0, *new.tolist()], [*new.tolist(), len(key)], strict=True):
+        for i in range(a, b - 1):
+            may = part[i + 1 : b] != part[i]
+            if x[i] != y[i]:
+                may &= own[i + 1 : b] != own[i]
+            at = np.flatnonzero(may) + i + 1
+            if len(at):
+                same = rows[at] == rows[i]
+                first = same.reshape(len(at), -1, rows_per_band).all(2).argmax(1)
+                yield i, at[(first == band[i]) & (similarity(same.mean(1), 1) >= least)]
+
+
+_BLOCK_ORDER = [("key", "ascending"), ("x", "ascending"), ("y", "ascending"), ("id", "ascending")]
+
+
+def _candidates(rows_per_band: int, least: float):
+    """The rows of a pack that have a likely partner, without their registers."""
+
+    def find(table: pa.Table) -> pa.Table:
+        table = table.sort_by(_BLOCK_ORDER)
+        found = np.zeros(len(table), bool)
+        for i, others in _partners(table, rows_per_band, least):
+            found[others] = True
+            found[i] |= len(others) > 0
+        return table.select(["key", "band", "x", "y", "own", "id", "part"]).filter(pa.array(found))
+
+    return find
+
+
+def _links(rows_per_band: int, least: float, sets: SetsOf, percent: int):
+    """The confirmed links of a pack that join two components, at most one per pair joined."""
+
+    def find(table: pa.Table) -> pa.Table:
+        table = table.sort_by(_BLOCK_ORDER)
+        values = _all_sets(sets, table.column("text"))
+        ids, part = table.column("id").to_pylist(), table.column("part").to_pylist()
+        parent: dict[int, int] = {}
+
+        def root(p: int) -> int:
+            while (up := parent.get(p, p)) != p:
+                parent[p] = p = parent.get(up, up)
+            return p
+
+        left, right = [], []
+        for i, others in _partners(table, rows_per_band, least):
+            for j in others.tolist():
+                p, q = root(part[i]), root(part[j])
+                if p != q and _alike(values[i], values[j], percent):
+                    parent[max(p, q)] = min(p, q)
+                    left.append(ids[i])
+                    right.append(ids[j])
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+    return find
+
+
 def linked_components(
-    items: DataFrame, rows_per_band: int, functions: int, threshold: float, confirm: Callable[[DataFrame], DataFrame]
+    items: DataFrame, rows_per_band: int, functions: int, percent: int, texts_of: Callable[[DataFrame], DataFrame], sets: SetsOf
 ) -> DataFrame:
     """One row (``node``, ``component``) for every item that is linked with another.
 
-    ``items`` has ``id`` (bigint, unique) and ``registers``; it must be stored or
-    checkpointed.  ``confirm`` takes pairs (``a``, ``b``) and returns those that
-    are similar by an exact measure.
+    ``items`` has ``id`` (bigint, unique), ``registers`` and ``text_bytes``; it must be
+    stored or checkpointed.  ``texts_of`` takes a table of ids and returns ``id`` and
+    ``text``; ``sets`` turns texts into sets.  Items are linked if their sets have a
+    Jaccard similarity of ``percent`` % or more.
     """
     checkpoint_dir(items.sparkSession)
-    least = least_estimate(threshold, functions)
+    least = least_estimate(percent / 100, functions)
     width = 2 * rows_per_band
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(functions // rows_per_band - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))),
     )
-    keys = items.select("id", F.explode(bands).alias("key"))
+    keys = items.select("id", F.posexplode(bands).alias("band", "key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").checkpoint()
     members = BitFilter(shared, F.col("key")).keep(keys, F.col("key")).join(shared, "key").checkpoint()
 
     ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).where("a <> b")
     stars = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = confirm(_likely(stars, items, least)).checkpoint()
-    parts = connected_components(links, "a", "b").checkpoint()
+    likely = _likely(stars, items, least).checkpoint()
+    texts = texts_of(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    parts = connected_components(_confirmed(likely, texts, sets, percent), "a", "b").checkpoint()
 
+    sizes = items.select("id", "text_bytes")
     placed = members.join(parts, members["id"] == parts["node"], "left").select(
-        "key", "id", F.coalesce("component", "id").alias("part")
-    )
-    open_keys = placed.groupBy("key").agg(
-        F.min("part").alias("_low"), F.max("part").alias("_high"), F.ceil(F.count(F.lit(1)) / BLOCK_ITEMS).cast("int").alias("blocks")
+        "key", "band", "id", F.coalesce("component", "id").alias("part")
     )
-    rest = placed.join(open_keys.where("_low < _high").select("key", "blocks"), "key")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    rest = rest.select("key", "id", "part", "blocks", own.alias("own"))
-    rest = rest.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rest = rest.select("key", "id", "part", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).checkpoint()
-    packs = int(rest.count() // PACK_ROWS + 1)
-    packed = rest.join(items.select("id", "registers"), "id").withColumn("pack", F.pmod(F.xxhash64("key", "x", "y"), F.lit(packs)))
-    more = packed.groupBy("pack").applyInArrow(_pairs_in_blocks(least), "a bigint, b bigint").distinct()
-    late = confirm(more).checkpoint()
-    if late.isEmpty():
+    split = placed.groupBy("key").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high")
+    rest = placed.join(split.select("key"), "key").join(sizes, "id").checkpoint()
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ITEMS, F.sum("text_bytes") / BLOCK_TEXT)
+    rest = rest.join(rest.groupBy("key").agg(F.ceil(blocks).cast("int").alias("blocks")), "key")
+    rest = rest.withColumn("own", F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int"))
+    rest = rest.select("*", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)).alias("other"))
+    columns = ["key", "band", "id", "part", "own", "text_bytes"]
+    rest = rest.select(*columns, F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+    def packed(rows: DataFrame, packs: int) -> DataFrame:
+        return rows.withColumn("pack", F.pmod(F.xxhash64("key", "x", "y"), F.lit(packs))).groupBy("pack")
+
+    signed = rest.drop("text_bytes").join(items.select("id", "registers"), "id")
+    slim = "key bigint, band int, x int, y int, own int, id bigint, part bigint"
+    near = packed(signed, rest.count() // PACK_ROWS + 1).applyInArrow(_candidates(rows_per_band, least), slim).checkpoint()
+    if near.isEmpty():
         return parts
+    texts = texts_of(near.select("id").distinct())
+    full = near.join(items.select("id", "registers", "text_bytes"), "id").join(texts, "id")
+    packs = near.join(sizes, "id").agg(F.sum("text_bytes")).first()[0] // PACK_TEXT + 1
+    late = packed(full, packs).applyInArrow(_links(rows_per_band, least, sets, percent), "a bigint, b bigint").checkpoint()
     renamed = late.join(parts.toDF("a", "_a"), "a", "left").join(parts.toDF("b", "_b"), "b", "left")
     joined = renamed.select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b"))
-    roots = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(joined.union(roots), "a", "b")
-
-
-def confirm_on_sets(sets_of: Callable[[DataFrame], DataFrame], part: int, whole: int) -> Callable[[DataFrame], DataFrame]:
-    """A ``confirm`` that keeps pairs with whole * intersection size >= part * union size.
-
-    ``sets_of`` takes a table of ids and returns ``id`` and ``values``: the sorted
-    distinct 64-bit members of each set as one binary value.
-    """
-
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("_sa").to_pylist(), batch.column("_sb").to_pylist(), strict=True):
-                both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(whole * common >= part * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint()
-        both = pairs.join(sets.toDF("a", "_sa"), "a").join(sets.toDF("b", "_sb"), "b")
-        return both.mapInArrow(compare, "a bigint, b bigint")
-
-    return confirm
-
-
-def set_values(values: np.ndarray, bounds: np.ndarray, at: np.ndarray | None = None) -> pa.Array:
-    """Each set (or those at the given places) as one binary value."""
-    places = range(len(bounds) - 1) if at is None else at.tolist()
-    return pa.array([values[bounds[i] : bounds[i + 1]].tobytes() for i in places], pa.binary())
+    known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(joined.union(known), "a", "b")

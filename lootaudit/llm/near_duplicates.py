@@ -10,14 +10,17 @@ are never paired.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
 from lootaudit.llm.bitfilter import BitFilter, slot_of
-from lootaudit.llm.linking import confirm_on_sets, linked_components, register_rows, registers, set_values
+from lootaudit.llm.linking import linked_components, register_rows, registers
 from lootaudit.session import checkpoint_dir
 
 
@@ -30,7 +33,7 @@ def shingle_sets(texts: pa.Array, words: int):
 
 
 def _digests(documents: DataFrame, words: int, functions: int) -> DataFrame:
-    schema = "doc_id bigint, set_id binary, n_shingles bigint, registers binary"
+    schema = "doc_id bigint, set_id binary, n_shingles bigint, text_bytes bigint, registers binary"
 
     def digest(batches):
         for batch in batches:
@@ -41,6 +44,7 @@ def _digests(documents: DataFrame, words: int, functions: int) -> DataFrame:
                         "doc_id": batch.column("doc_id").slice(at, len(n)),
                         "set_id": pa.array(hashing.fingerprints(values, bounds), pa.binary()),
                         "n_shingles": pa.array(n, pa.int64()),
+                        "text_bytes": pc.binary_length(batch.column("text").slice(at, len(n))).cast(pa.int64()),
                         "registers": register_rows(registers(hashing.minima(values, bounds, functions))),
                     }
                 )
@@ -48,10 +52,10 @@ def _digests(documents: DataFrame, words: int, functions: int) -> DataFrame:
     return documents.mapInArrow(digest, schema)
 
 
-def _sets_of(documents: DataFrame, classes: DataFrame, words: int):
-    """Reads the full shingle sets of given classes from their first document."""
+def _texts_of(documents: DataFrame, classes: DataFrame, words: int):
+    """Reads the texts of given classes from their first document."""
 
-    def sets_of(ids: DataFrame) -> DataFrame:
+    def texts_of(ids: DataFrame) -> DataFrame:
         wanted = classes.join(ids, "id", "left_semi").select("id", "set_id", F.col("doc_id").alias("_doc")).checkpoint()
         may = BitFilter(wanted, F.col("_doc"))
 
@@ -59,20 +63,15 @@ def _sets_of(documents: DataFrame, classes: DataFrame, words: int):
             for batch in batches:
                 batch = batch.filter(pa.array(may.holds(batch.column("slot"))))
                 for at, values, bounds in shingle_sets(batch.column("text"), words):
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch.column("doc_id").slice(at, len(bounds) - 1),
-                            "set_id": pa.array(hashing.fingerprints(values, bounds), pa.binary()),
-                            "values": set_values(values, bounds),
-                        }
-                    )
+                    rows = batch.slice(at, len(bounds) - 1).select(["doc_id", "text"])
+                    yield rows.append_column("set_id", pa.array(hashing.fingerprints(values, bounds), pa.binary()))
 
-        texts = documents.select("doc_id", "text", slot_of(F.col("doc_id")).alias("slot"))
-        sets = texts.mapInArrow(read, "doc_id bigint, set_id binary, values binary")
-        found = wanted.join(sets, (wanted["set_id"] == sets["set_id"]) & F.col("_doc").eqNullSafe(F.col("doc_id")))
-        return found.select("id", "values").dropDuplicates(["id"])
+        rows = documents.select("doc_id", "text", slot_of(F.col("doc_id")).alias("slot"))
+        texts = rows.mapInArrow(read, "doc_id bigint, text string, set_id binary")
+        found = wanted.join(texts, (wanted["set_id"] == texts["set_id"]) & F.col("_doc").eqNullSafe(F.col("doc_id")))
+        return found.select("id", "text").dropDuplicates(["id"])
 
-    return sets_of
+    return texts_of
 
 
 def near_duplicates(
@@ -100,12 +99,13 @@ def near_duplicates(
     classes = (
         digests.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"), F.max("text_bytes").alias("text_bytes"))
         .checkpoint()
         .withColumn("id", F.monotonically_increasing_id())
     )
-    confirm = confirm_on_sets(_sets_of(documents, classes, words), similarity_pct, 100)
-    parts = linked_components(classes, rows_per_band, functions, similarity_pct / 100, confirm).checkpoint()
+    parts = linked_components(
+        classes, rows_per_band, functions, similarity_pct, _texts_of(documents, classes, words), partial(shingle_sets, words=words)
+    ).checkpoint()
     named = classes.join(parts, classes["id"] == parts["node"], "left").select(
         "set_id", "doc_id", F.coalesce("component", "id").alias("part")
     )
