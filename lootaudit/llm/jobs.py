@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootaudit.llm.bpe import decode_texts, encode_texts, token_digests
 from lootaudit.llm.exact_dedup import exact_duplicates
+from lootaudit.llm.language_id import held_out, identify_languages, learn_profiles
 from lootaudit.llm.line_dedup import deduplicate_lines
 from lootaudit.llm.mixing import mix_sources
 from lootaudit.llm.near_duplicates import near_duplicates
@@ -42,3 +47,23 @@ def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
     dealt = shuffle_into_shards(_table(spark, folder, "documents"), shards=40)
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return dealt.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four in five of the labelled ones."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    known = documents.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    found = identify_languages(documents.drop("lang"), learn_profiles(known))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def tokenizer_json(name: str, folder: str | None = None) -> str:
+    """Content of a tokenizer file, by default in the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
+
+
+def run_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and hashes of the ids and the decoded text of every document."""
+    tokenizer = tokenizer_json("word_bpe_49k.json")
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return token_digests(decode_texts(encode_texts(documents, tokenizer).drop("text"), tokenizer))
