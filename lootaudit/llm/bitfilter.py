@@ -38,13 +38,13 @@ class BitFilter:
         at = np.asarray(slots).astype(np.int64) - 1
         return (self._bits.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
-    def keep(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows of ``rows`` whose key may be in the table."""
+    def keep(self, rows: DataFrame, key: Column, held: bool = True) -> DataFrame:
+        """The rows whose key may be in the table, or with ``held=False`` all the others."""
         names = rows.columns
 
         def kept(batches):
             for batch in batches:
-                found = self.holds(batch.column(batch.num_columns - 1))
+                found = self.holds(batch.column(batch.num_columns - 1)) == held
                 yield batch.select(names).filter(pa.array(found))
 
         return rows.select("*", slot_of(key).alias("_slot")).mapInArrow(kept, rows.schema)

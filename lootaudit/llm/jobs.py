@@ -14,6 +14,7 @@ from lootaudit.llm.language_id import held_out, identify_languages, learn_profil
 from lootaudit.llm.line_dedup import deduplicate_lines
 from lootaudit.llm.mixing import mix_sources
 from lootaudit.llm.near_duplicates import near_duplicates
+from lootaudit.llm.passage_dedup import remove_repeated_passages
 from lootaudit.llm.sharding import shuffle_into_shards
 
 
@@ -67,3 +68,9 @@ def run_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = tokenizer_json("word_bpe_49k.json")
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return token_digests(decode_texts(encode_texts(documents, tokenizer).drop("text"), tokenizer))
+
+
+def run_passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 or more words that repeat in the corpus."""
+    cut = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
