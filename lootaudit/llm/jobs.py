@@ -14,6 +14,7 @@ from lootaudit.llm.language_id import held_out, identify_languages, learn_profil
 from lootaudit.llm.line_dedup import deduplicate_lines
 from lootaudit.llm.mixing import mix_sources
 from lootaudit.llm.near_duplicates import near_duplicates
+from lootaudit.llm.neighbours import nearest_neighbours
 from lootaudit.llm.passage_dedup import remove_repeated_passages
 from lootaudit.llm.sharding import shuffle_into_shards
 
@@ -74,3 +75,8 @@ def run_passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 35 or more words that repeat in the corpus."""
     cut = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one by id, found among all vectors."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), asks=F.col("vec_id") % 100 == 0)
