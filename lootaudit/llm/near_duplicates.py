@@ -85,8 +85,8 @@ def near_duplicates(
 
     * A text of fewer than ``words`` words has its whole word sequence as its only shingle.
     * A null, empty or blank text has an empty set and is linked with nothing.
-    * A null doc_id is compared like any other but never names a component unless
-      all of its documents lack an id; ``kept`` is then false.
+    * Documents without a doc_id are compared like any other.  They name a component,
+      and are kept, only if none of its documents has an id.
     * Repeated rows all get the same answer.  Other columns are not used.
 
     With the default bands, a pair at exactly 75 % is proposed with a chance of
@@ -117,4 +117,4 @@ def near_duplicates(
         "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
-    return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
