@@ -28,7 +28,7 @@ from lootaudit.session import checkpoint_dir
 
 #: Text bytes whose hashes meet in one part, and hashes that a task gathers before it sends them.
 PART_BYTES = 12_000_000
-BATCH_HASHES = 3_000_000
+BATCH_HASHES = 1_000_000
 _LOW = np.uint64((1 << 30) - 1)
 
 
@@ -119,93 +119,94 @@ def _blocks_to_check(documents: DataFrame, repeated: DataFrame, size: int, parts
     return near.join(repeated, "block", "left_semi").groupBy("doc").agg(F.collect_set("place").alias("places"))
 
 
-def _span_rows(docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    """Window places as runs [start, end) per document, packed as pairs of 32-bit numbers."""
+def _spans(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places as runs: a document and a (start, end) for each run."""
     order = np.lexsort((places, docs))
     docs, places = docs[order], places[order]
-    new = np.concatenate([[True], (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + 1)])
-    last = np.append(new[1:], True)
-    spans = np.stack([places[new], places[last] + 1], axis=1).astype(np.int32)
-    owner = docs[new]
-    own, cuts = np.unique(owner, return_index=True)
-    ends = np.append(cuts[1:], len(owner))
-    packed = [spans[a:b].tobytes() for a, b in zip(cuts.tolist(), ends.tolist(), strict=True)]
-    return pa.table({"doc": pa.array(own, pa.int64()), "spans": pa.array(packed, pa.binary())})
+    new = np.ones(len(docs), bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + 1)
+    last = np.append(new[1:], True)[: len(new)]
+    return docs[new], np.stack([places[new], places[last] + 1], axis=1).astype(np.int32)
+
+
+def _grouped(keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per key (``part``) with the bytes of its values in every column."""
+    order = np.argsort(keys, kind="stable")
+    own, cuts = np.unique(keys[order], return_index=True)
+    groups = np.split(order, cuts[1:]) if len(own) else []
+    packed = {name: pa.array([values[g].tobytes() for g in groups], pa.binary()) for name, values in columns.items()}
+    return pa.record_batch({"part": pa.array(own, pa.int64())} | packed)
+
+
+def _values(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(b for b in table.column(column).to_pylist() if b), kind)
 
 
 def _repeated_windows(rows: DataFrame, window: int, size: int, parts: int) -> DataFrame:
-    """Spans of places where a window starts whose words start somewhere else too.
+    """Per document, the packed spans of places where a repeated window starts.
 
-    ``rows`` has ``doc``, ``text`` and the ``places`` of the blocks to check.
+    ``rows`` has ``doc``, ``text`` and the ``places`` of the blocks to check.  Hashes meet
+    by hash range; what they find travels on in bundles for ranges of documents.
     """
-    names = ["part", "hashes", "docs", "places"]
 
-    def send(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    def bundle(docs: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+        return _grouped(docs % parts, docs=docs, spans=spans)
+
+    def send(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
         _, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         settled = counts[which] > 1
-        done = _span_rows(docs[settled], places[settled]) if settled.any() else None
+        own, spans = _spans(docs[settled], places[settled])
+        done = _grouped(parts + own % parts, docs=own, spans=spans)
+        yield done.add_column(1, "hashes", pa.nulls(len(done), pa.binary()))
         # One place stands for each hash; a negative one is settled and only tells the others.
         first.sort()
         places = np.where(settled, -1 - places, places)[first].astype(np.int32)
-        hashes, docs = hashes[first], docs[first]
-        part = _part(hashes, parts)
-        order = np.argsort(part, kind="stable")
-        own, cuts = np.unique(part[order], return_index=True)
-        out = [[], [], [], []]
-        for p, ids in zip(own.tolist(), np.split(order, cuts[1:]), strict=True):
-            for column, value in zip(out, (p, hashes[ids].tobytes(), docs[ids].tobytes(), places[ids].tobytes()), strict=True):
-                column.append(value)
-        if done:
-            n = len(done)
-            spread = parts + np.asarray(done.column("doc")) % parts
-            for column, value in zip(out, (spread.tolist(), [None] * n, done.column("doc").to_pylist(), done.column("spans").to_pylist()), strict=True):
-                column.extend(value)
-            out[2][-n:] = [np.int64(d).tobytes() for d in out[2][-n:]]
-        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-        return pa.record_batch([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names)
+        yield _grouped(_part(hashes[first], parts), hashes=hashes[first], docs=docs[first], spans=places)
 
     def windows(batches):
         held, count = [], 0
         for batch in batches:
             docs = np.asarray(batch.column("doc"))
-            blocks = batch.column("places").to_pylist()
+            blocks = batch.column("places")
             for at, words, first in _word_blocks(batch.column("text")):
                 hashes, text, place = _text_runs(words, first, window)
                 ends = np.searchsorted(text, np.arange(len(first)))
                 near = np.zeros(len(hashes) + 1, np.int32)
-                for t in range(len(first) - 1):
+                for t, own in enumerate(blocks.slice(at, len(first) - 1).to_pylist()):
                     a, b = ends[t], ends[t + 1]
                     if a < b:
-                        own = np.array(blocks[at + t], np.int64)
+                        own = np.array(own, np.int64)
                         np.add.at(near, a + np.clip(own - (window - size), 0, b - a), 1)
                         np.add.at(near, a + np.clip(own + 1, 0, b - a), -1)
                 near = np.cumsum(near[:-1]) > 0
                 held.append((hashes[near], docs[text[near] + at], place[near]))
                 count += int(near.sum())
                 if count > BATCH_HASHES:
-                    yield send(*map(np.concatenate, zip(*held, strict=True)))
+                    yield from send(*map(np.concatenate, zip(*held, strict=True)))
                     held, count = [], 0
         if count:
-            yield send(*map(np.concatenate, zip(*held, strict=True)))
+            yield from send(*map(np.concatenate, zip(*held, strict=True)))
 
     def meet(table: pa.Table) -> pa.Table:
-        if table.column("part")[0].as_py() >= parts:
-            docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
-            return pa.table({"doc": pa.array(docs), "spans": table.column("places").combine_chunks()})
-        hashes, docs, places = (
-            np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-            for c, kind in (("hashes", np.uint64), ("docs", np.int64), ("places", np.int32))
-        )
-        order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        again = np.zeros(len(hashes), bool)
-        again[order[1:][same]] = True
-        again[order[:-1][same]] = True
-        again &= places >= 0
-        return _span_rows(docs[again], places[again]) if again.any() else pa.table({"doc": pa.array([], pa.int64()), "spans": pa.array([], pa.binary())})
-
-    sent = rows.mapInArrow(windows, "part bigint, hashes binary, docs binary, places binary")
-    return sent.groupBy("part").applyInArrow(meet, "doc bigint, spans binary")
+        docs, spans = _values(table, "docs", np.int64), _values(table, "spans", np.int32)
+        if table.column("part")[0].as_py() < parts:
+            hashes = _values(table, "hashes", np.uint64)
+            order = np.argsort(hashes)
+            same = hashes[order][1:] == hashes[order][:-1]
+            again = np.zeros(len(hashes), bool)
+            again[order[1:][same]] = True
+            again[order[:-1][same]] = True
+            again &= spans >= 0
+            docs, spans = _spans(docs[again], spans[again])
+        return pa.Table.from_batches([bundle(docs, spans.reshape(-1, 2))])
+
+    def gather(table: pa.Table) -> pa.Table:
+        docs, spans = _values(table, "docs", np.int64), _values(table, "spans", np.int32).reshape(-1, 2)
+        return pa.Table.from_batches([_grouped(docs, spans=spans)])
+
+    sent = rows.mapInArrow(windows, "part bigint, hashes binary, docs binary, spans binary")
+    found = sent.groupBy("part").applyInArrow(meet, "part bigint, docs binary, spans binary")
+    return found.groupBy("part").applyInArrow(gather, "part bigint, spans binary").withColumnRenamed("part", "doc")
 
 
 def _keep_words(rows: DataFrame, window: int) -> DataFrame:
@@ -220,7 +221,7 @@ def _keep_words(rows: DataFrame, window: int) -> DataFrame:
                 raw, kept, removed = data.tobytes(), [], []
                 for t, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
                     stay = np.ones(b - a, bool)
-                    for x, y in np.frombuffer(b"".join(spans[at + t] or []), np.int32).reshape(-1, 2).tolist():
+                    for x, y in np.frombuffer(spans[at + t] or b"", np.int32).reshape(-1, 2).tolist():
                         stay[x : y + window - 1] = False
                     own = zip(starts[a:b][stay].tolist(), ends[a:b][stay].tolist(), strict=True)
                     kept.append(b" ".join([raw[x:y] for x, y in own]))
@@ -257,11 +258,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     near = BitFilter(blocks, F.col("doc")).keep(slim, F.col("doc")).join(blocks, "doc")
     windows = (blocks.agg(F.sum(F.size("places"))).first()[0] or 0) * size
     found = _repeated_windows(near, window, size, windows // (PART_BYTES // 8) + 1)
-    spans = found.groupBy("doc").agg(F.collect_list("spans").alias("_passage_spans")).checkpoint()
+    spans = found.withColumnRenamed("spans", "_passage_spans").checkpoint()
 
     names = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
     rows = documents.select(*names, text.alias("_passage_text"), key.alias("_passage_doc"))
     with_spans = BitFilter(spans, F.col("doc"))
     changed = with_spans.keep(rows, F.col("_passage_doc")).join(spans, F.col("_passage_doc") == spans["doc"], "left").drop("doc")
-    others = with_spans.keep(rows, F.col("_passage_doc"), held=False).withColumn("_passage_spans", F.lit(None).cast("array<binary>"))
+    others = with_spans.keep(rows, F.col("_passage_doc"), held=False).withColumn("_passage_spans", F.lit(None).cast("binary"))
     return _keep_words(changed.unionByName(others).drop("_passage_doc"), window)
