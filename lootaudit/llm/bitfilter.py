@@ -20,10 +20,12 @@ _PER_ROW = 32_768
 class BitFilter:
     """Slots of the keys in one column of a table."""
 
-    def __init__(self, keys: DataFrame, key: Column):
+    def __init__(self, keys: DataFrame, key: Column, hashed: bool = False):
+        """``hashed`` says that the keys are hashes already and need no other one."""
+        slot = F.pmod(key, F.lit(BITS)) + 1 if hashed else slot_of(key)
         # At most BITS / _PER_ROW = 2048 rows of 4 KB each reach the driver.
         rows = (
-            keys.select(slot_of(key).alias("s"))
+            keys.select(slot.alias("s"))
             .groupBy(F.bitmap_bucket_number("s").alias("n"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("s")).alias("bits"))
             .collect()
@@ -31,12 +33,20 @@ class BitFilter:
         bits = np.zeros((BITS // _PER_ROW, _PER_ROW // 8), np.uint8)
         for r in rows:
             bits[r["n"] - 1] = np.frombuffer(r["bits"], np.uint8)
-        self._bits = keys.sparkSession.sparkContext.broadcast(bits.ravel())
+        # Few keys leave most of it empty, so it travels compressed.
+        self._packed = keys.sparkSession.sparkContext.broadcast(pa.compress(bits.tobytes(), "zstd", asbytes=True))
+        self._bits: np.ndarray | None = None
 
-    def holds(self, slots: pa.Array) -> np.ndarray:
+    def holds(self, slots: pa.Array | np.ndarray) -> np.ndarray:
         """For each value of :func:`slot_of`: may its key be in the table?"""
+        if self._bits is None:
+            self._bits = np.frombuffer(pa.decompress(self._packed.value, BITS // 8, "zstd"), np.uint8)
         at = np.asarray(slots).astype(np.int64) - 1
-        return (self._bits.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+        return (self._bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+    def holds_hashes(self, keys: np.ndarray) -> np.ndarray:
+        """The same for keys that are hashes."""
+        return self.holds(keys % BITS + 1)
 
     def keep(self, rows: DataFrame, key: Column, held: bool = True) -> DataFrame:
         """The rows whose key may be in the table, or with ``held=False`` all the others."""

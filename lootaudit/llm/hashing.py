@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+#: Rows of an Arrow batch that are converted at once.
+SLICE_ROWS = 1_000
 
 _rng = np.random.default_rng(20_240_607)
 _BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -50,19 +52,17 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
     """Blocks of whole texts: (index of the first text, bytes, text bounds within them)."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    n = len(column)
-    if not n:
-        return
-    _, ends, data = column.buffers()
-    bounds = np.frombuffer(ends, np.int64)[column.offset : column.offset + n + 1]
-    every = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    at = 0
-    while at < n:
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + block_bytes, "right")) - 1)
-        to = min(to, n)
-        yield at, every[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at]
-        at = to
+    for start in range(0, len(column), SLICE_ROWS):
+        part = column.slice(start, SLICE_ROWS).cast(pa.large_string()).fill_null("")
+        n = len(part)
+        _, ends, data = part.buffers()
+        bounds = np.frombuffer(ends, np.int64)[part.offset : part.offset + n + 1]
+        every = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        at = 0
+        while at < n:
+            to = min(max(at + 1, int(np.searchsorted(bounds, bounds[at] + block_bytes, "right")) - 1), n)
+            yield start + at, every[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at]
+            at = to
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ position) stays in its document and every other one is removed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -27,6 +28,17 @@ BLOCK_BYTES = 1 << 18
 _CODE_STEP = np.uint64(0xD1342543DE82EF95)
 
 
+#: Lines whose registers a task has just given and does not repeat.
+REMEMBERED_LINES = 200_000
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small pieces of Arrow batches, so that their split lines take little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, hashing.SLICE_ROWS):
+            yield batch.slice(start, hashing.SLICE_ROWS)
+
+
 def split_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For every line of every text: index of its text, position in it, and the trimmed line."""
     lists = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), "\n")
@@ -48,12 +60,12 @@ def line_shingles(lines: pa.Array, size: int):
 
 
 def _lines(documents: DataFrame, size: int, functions: int) -> DataFrame:
-    """Every non-blank line: doc_id, place, line (its id) and, once per batch and if asked for, its registers."""
+    """Every non-blank line: doc_id, place, line (its id) and, once in a while and if asked for, its registers."""
 
     def sign(batches):
-        for batch in batches:
+        seen: set[bytes] = set()
+        for batch in _slices(batches):
             owner, place, lines = split_lines(batch.column("text"))
-            seen: set[bytes] = set()
             for at, ids, values, to in line_shingles(lines, size):
                 length = np.diff(to)
                 full = np.flatnonzero(length)
@@ -74,6 +86,8 @@ def _lines(documents: DataFrame, size: int, functions: int) -> DataFrame:
                         "registers": pa.array([signed.get(i) for i in full.tolist()], pa.binary()),
                     }
                 )
+            if len(seen) > REMEMBERED_LINES:
+                seen.clear()
 
     return documents.mapInArrow(sign, "doc_id bigint, place bigint, line binary, text_bytes bigint, registers binary")
 
@@ -92,7 +106,7 @@ def _texts_of(documents: DataFrame, classes: DataFrame):
         rows = BitFilter(wanted, F.col("_doc")).keep(documents, F.col("doc_id"))
 
         def read(batches):
-            for batch in batches:
+            for batch in _slices(batches):
                 owner, _, lines = split_lines(batch.column("text"))
                 ids = [xxhash.xxh3_128_digest(line) for line in lines.cast(pa.large_binary()).to_pylist()]
                 docs = batch.column("doc_id").take(pa.array(owner))
@@ -153,17 +167,25 @@ def deduplicate_lines(documents: DataFrame, **parameters) -> DataFrame:
     Columns of those names are replaced; all others are passed through.
     """
     removed = repeated_lines(documents, **parameters).toDF("_line_doc", "_line_places").checkpoint()
-    id_ = F.col("doc_id").cast("bigint")
-    lines = F.split(F.col("text").cast("string"), "\n", -1)
-    joined = documents.join(removed, id_.eqNullSafe(F.col("_line_doc")), "left")
-    places = F.sequence(F.lit(0).cast("bigint"), F.size(lines).cast("bigint") - 1)
-    kept = F.transform(F.array_except(places, "_line_places"), lambda i: lines[i])
-    text = F.when(F.col("_line_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    counted = joined.withColumns(
-        {
-            "lines_total": F.coalesce(F.size(lines), F.lit(0)).cast("bigint"),
-            "lines_removed": F.coalesce(F.size("_line_places"), F.lit(0)).cast("bigint"),
-            "text": text,
-        }
-    )
-    return counted.drop("_line_doc", "_line_places")
+    names = [c for c in documents.columns if c not in ("lines_total", "lines_removed")]
+    breaks = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("bigint")
+    rows = documents.select(*names, breaks.alias("lines_total"), F.lit(0).cast("bigint").alias("lines_removed"))
+    key = F.col("doc_id").cast("bigint")
+    losing = BitFilter(removed, F.col("_line_doc"))
+    changed = losing.keep(rows, key).join(removed, key.eqNullSafe(F.col("_line_doc")), "left").drop("_line_doc")
+    return losing.keep(rows, key, held=False).unionByName(changed.mapInArrow(_cut_lines, rows.schema))
+
+
+def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows without the lines at ``_line_places`` of their text."""
+    for batch in batches:
+        texts, counts = [], []
+        for text, places in zip(batch.column("text").to_pylist(), batch.column("_line_places").to_pylist(), strict=True):
+            gone = set(places or ())
+            if text is not None and gone:
+                text = "\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone])
+            texts.append(text)
+            counts.append(len(gone))
+        new = {"text": pa.array(texts, pa.string()), "lines_removed": pa.array(counts, pa.int64())}
+        names = [n for n in batch.schema.names if n != "_line_places"]
+        yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in names], names)

@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 
 from lootaudit.functions.components import connected_components
 from lootaudit.llm.bitfilter import BitFilter
+from lootaudit.llm.hashing import mix
 from lootaudit.session import checkpoint_dir
 
 MANTISSA_BITS = 10
 #: A crowded bucket is split into blocks of so many items and so much text at most.
 BLOCK_ITEMS = 1_500
-BLOCK_TEXT = 8 << 20
+BLOCK_TEXT = 4 << 20
 #: Blocks are packed into groups of about so many rows or bytes, compared by one task at a time.
 PACK_ROWS = 20_000
-PACK_TEXT = 16 << 20
+PACK_TEXT = 8 << 20
+#: Pairs whose sets are held at once while they are confirmed.
+CONFIRMED_ROWS = 100
 
 #: From texts to blocks of (index of the first text, sorted distinct values, their bounds).
 SetsOf = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
@@ -58,6 +61,25 @@ def register_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(raw, np.uint16).reshape(len(column), -1)
 
 
+def _bucket_keys(items: DataFrame, rows_per_band: int, only: BitFilter | None = None) -> DataFrame:
+    """One row (id, band, key) for each band of each item, or for those that may be in ``only``."""
+
+    def spread(batches):
+        for batch in batches:
+            if batch.num_rows:
+                rows = register_matrix(batch.column("registers")).astype(np.uint64)
+                bands = rows.reshape(len(rows), -1, rows_per_band)
+                keys = np.broadcast_to(np.arange(1, bands.shape[1] + 1, dtype=np.uint64), bands.shape[:2])
+                for i in range(rows_per_band):
+                    keys = mix(keys + bands[:, :, i])
+                keys = keys.astype(np.int64)
+                item, band = np.nonzero(np.ones(keys.shape, bool) if only is None else only.holds_hashes(keys))
+                ids = np.asarray(batch.column("id"))[item]
+                yield pa.record_batch({"id": pa.array(ids), "band": pa.array(band, pa.int32()), "key": pa.array(keys[item, band])})
+
+    return items.select("id", "registers").mapInArrow(spread, "id bigint, band int, key bigint")
+
+
 def similarity(matches: np.ndarray, functions: int) -> np.ndarray:
     """Jaccard similarity from the number of equal registers.
 
@@ -90,9 +112,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, sets: SetsOf, percent: int) -
 
     def compare(batches):
         for batch in batches:
-            left, right = _all_sets(sets, batch.column("_ta")), _all_sets(sets, batch.column("_tb"))
-            keep = [_alike(x, y, percent) for x, y in zip(left, right, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for start in range(0, batch.num_rows, CONFIRMED_ROWS):
+                part = batch.slice(start, CONFIRMED_ROWS)
+                left, right = _all_sets(sets, part.column("_ta")), _all_sets(sets, part.column("_tb"))
+                keep = [_alike(x, y, percent) for x, y in zip(left, right, strict=True)]
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     both = pairs.join(texts.toDF("a", "_ta"), "a").join(texts.toDF("b", "_tb"), "b")
     return both.mapInArrow(compare, "a bigint, b bigint")
@@ -188,14 +212,11 @@ def linked_components(
     """
     checkpoint_dir(items.sparkSession)
     least = least_estimate(percent / 100, functions)
-    width = 2 * rows_per_band
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(functions // rows_per_band - 1)),
-        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))),
-    )
-    keys = items.select("id", F.posexplode(bands).alias("band", "key"))
+    keys = _bucket_keys(items, rows_per_band)
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").checkpoint()
-    members = BitFilter(shared, F.col("key")).keep(keys, F.col("key")).join(shared, "key").checkpoint()
+    members = _bucket_keys(items, rows_per_band, BitFilter(shared, F.col("key"), hashed=True)).join(shared, "key").checkpoint()
+    # Only items with company in a bucket are looked at from here on.
+    items = BitFilter(members, F.col("id")).keep(items.select("id", "registers", "text_bytes"), F.col("id")).checkpoint()
 
     ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).where("a <> b")
     stars = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
