@@ -14,6 +14,7 @@ from lootaudit.operators.features import (
     shared_device_flags,
     volatility_moments,
 )
+from lootaudit.operators.segments import RETENTION_CTE
 
 
 def user_profile(
@@ -57,8 +58,8 @@ def user_profile(
     )
 
 
-USER_PROFILE_SQL = """
-WITH pairs AS (
+USER_PROFILE_SQL = f"""
+WITH {RETENTION_CTE}, pairs AS (
   SELECT DISTINCT device_id, user_id FROM device_accounts WHERE device_id IS NOT NULL AND user_id IS NOT NULL),
 dev AS (SELECT device_id, count(*) AS n FROM pairs GROUP BY device_id),
 flag AS (SELECT p.user_id, CASE WHEN max(d.n) >= 6 THEN 'suspect' ELSE 'normal' END AS device_flag
@@ -74,9 +75,8 @@ SELECT u.user_id, coalesce(p.n, 0) AS payment_count, CAST(coalesce(p.gross, 0) A
        CAST(CASE WHEN f.device_flag = 'normal' THEN coalesce(p.kept, 0) ELSE 0 END AS BIGINT) AS net_amount,
        CASE WHEN p.n > 0 THEN ((2000 * p.refunded + p.n) // (2 * p.n)) / 10.0 END AS refund_rate_pct,
        f.device_flag, CAST(s.d AS BIGINT) AS active_days,
-       EXISTS (SELECT 1 FROM login_sessions l WHERE l.user_id = u.user_id
-               AND l.login_date BETWEEN u.signup_date + 21 AND u.signup_date + 27) AS active_week4,
+       r.active_week4,
        v.s AS monthly_std
-FROM users u LEFT JOIN pay p USING (user_id) LEFT JOIN flag f USING (user_id)
+FROM users u JOIN ret r USING (user_id) LEFT JOIN pay p USING (user_id) LEFT JOIN flag f USING (user_id)
      LEFT JOIN span s USING (user_id) LEFT JOIN vol v USING (user_id)
 """

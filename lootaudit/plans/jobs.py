@@ -24,7 +24,7 @@ from lootaudit.operators import scoring as sc
 from lootaudit.operators import segments as sg
 from lootaudit.plans import storage as st
 from lootaudit.session import job_dir
-from lootaudit.sources.tables import read_table, read_tables
+from lootaudit.sources.tables import read_table, read_tables, table_path
 from lootaudit.streaming import payment_streams as ps
 
 
@@ -334,28 +334,29 @@ def run_merge_refund_updates(spark: SparkSession, folder: str) -> DataFrame:
     return st.merge_refund_updates(spark, payments, job_dir(spark, "merge_refund_updates", folder))
 
 
-_FEED = "payments.parquet"
+def _feed(folder: str) -> str:
+    return table_path(folder, "payments")
 
 
 def run_payment_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return ps.payment_stream_ingest(spark, folder, job_dir(spark, "payment_stream_ingest", folder), _FEED)
+    return ps.payment_stream_ingest(spark, _feed(folder), job_dir(spark, "payment_stream_ingest", folder))
 
 
 def run_hourly_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return ps.hourly_revenue_stream(spark, folder, job_dir(spark, "hourly_revenue_stream", folder), _FEED)
+    return ps.hourly_revenue_stream(spark, _feed(folder), job_dir(spark, "hourly_revenue_stream", folder))
 
 
 def run_night_payment_monitor(spark: SparkSession, folder: str) -> DataFrame:
     (links,) = _t(spark, folder, "device_accounts")
     return ps.night_payment_monitor(
-        spark, folder, links, job_dir(spark, "night_payment_monitor", folder), pattern=_FEED
+        spark, _feed(folder), links, job_dir(spark, "night_payment_monitor", folder)
     )
 
 
 def run_stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     (users,) = _t(spark, folder, "users")
     return ps.stream_quality_counts(
-        spark, folder, users, job_dir(spark, "stream_quality_counts", folder), pattern=_FEED
+        spark, _feed(folder), users, job_dir(spark, "stream_quality_counts", folder)
     )
 
 

@@ -78,6 +78,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         spark.read.option("header", True)
         .option("nullValue", _NO_NULL_TOKEN)
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .schema(text_schema)

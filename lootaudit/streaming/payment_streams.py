@@ -14,6 +14,7 @@ stored row is ever rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +24,38 @@ from lootaudit.operators.features import shared_device_flags
 from lootaudit.schemas import SCHEMAS
 
 
-def payment_feed(
-    spark: SparkSession, source: str, pattern: str = "*.parquet", files_per_trigger: int = 1
-) -> DataFrame:
-    """Payment files in the folder ``source`` matching ``pattern``, as a stream.
+def payment_feed(spark: SparkSession, source: str, files_per_trigger: int = 1_000) -> DataFrame:
+    """The payment rows at ``source``, a Parquet file or a folder of them, as a stream.
 
-    Files are taken in arrival order, ``files_per_trigger`` per micro-batch.
+    Files are taken in arrival order, up to ``files_per_trigger`` per micro-batch.
     """
-    return (
-        spark.readStream.schema(SCHEMAS["payments"])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(source)
-    )
+    # As a pattern, the path may name a single file; a plain path must be a folder.
+    parent, name = source.rstrip("/").rsplit("/", 1)
+    reader = spark.readStream.schema(SCHEMAS["payments"]).option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{parent}/{{{name}}}")
+
+
+def feed_run(spark: SparkSession, source: str, target: str) -> str:
+    """The folder under ``target`` where a job over ``source`` goes on.
+
+    New files continue the last run.  A file that was rewritten since, or is gone,
+    makes its counts wrong, and the stream itself would not notice: then a new run
+    starts from nothing.  Earlier runs stay as they are.
+    """
+    now = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    now = now.select("path", "modificationTime", "length")
+    number = 0
+    while True:
+        files = f"{target}/run={number}/files"
+        try:
+            seen = spark.read.parquet(files)
+        except AnalysisException:
+            break
+        if seen.join(now, seen.columns, "left_anti").isEmpty():
+            break
+        number += 1
+    now.write.mode("append").parquet(files)
+    return f"{target}/run={number}"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -62,7 +82,7 @@ def read_upserts(spark: SparkSession, target: str, keys: list[str], columns: lis
     return updates.groupBy(*keys).agg(F.max_by(value, "batch").alias("_v")).select(*keys, "_v.*")
 
 
-def payment_stream_ingest(spark: SparkSession, source: str, target: str, pattern: str = "*.parquet") -> DataFrame:
+def payment_stream_ingest(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Append the feed to a stored table, each distinct row exactly once.
 
     Rows equal in every column are stored once (streaming de-duplication
@@ -70,15 +90,17 @@ def payment_stream_ingest(spark: SparkSession, source: str, target: str, pattern
     Parquet file sink commits each micro-batch atomically in its log, so a
     restart neither loses nor duplicates rows.
     """
-    feed = payment_feed(spark, source, pattern).dropDuplicates()
+    target = feed_run(spark, source, target)
+    feed = payment_feed(spark, source).dropDuplicates()
     writer = feed.writeStream.format("parquet").option("path", f"{target}/table").outputMode("append")
     _run(writer, f"{target}/_checkpoint")
     return spark.read.parquet(f"{target}/table")
 
 
-def hourly_revenue_stream(spark: SparkSession, source: str, target: str, pattern: str = "*.parquet") -> DataFrame:
+def hourly_revenue_stream(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Running payment count, gross and refunded revenue per wall-clock hour."""
-    feed = payment_feed(spark, source, pattern).dropDuplicates().where(F.col("payment_time").isNotNull())
+    target = feed_run(spark, source, target)
+    feed = payment_feed(spark, source).dropDuplicates().where(F.col("payment_time").isNotNull())
     amt = F.col("amount")
     agg = feed.groupBy(hour_start("payment_time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("payment_count"),
@@ -103,7 +125,6 @@ def night_payment_monitor(
     target: str,
     hours=(2, 5),
     min_accounts: int = V.SHARED_DEVICE_MIN_ACCOUNTS,
-    pattern: str = "*.parquet",
 ) -> DataFrame:
     """Night payments of suspect shared-device accounts per user and hour.
 
@@ -112,9 +133,10 @@ def night_payment_monitor(
     changed, so a window appears as soon as it has payments and is final
     once its hour has passed and late rows stop arriving.
     """
+    target = feed_run(spark, source, target)
     lo, hi = hours
     suspects = shared_device_flags(links, min_accounts).where(F.col("device_flag") == V.SUSPECT).select("user_id")
-    feed = payment_feed(spark, source, pattern).where(
+    feed = payment_feed(spark, source).where(
         F.col("user_id").isNotNull()
         & F.col("payment_time").isNotNull()
         & wall_clock_hour("payment_time").between(lo, hi)
@@ -152,15 +174,15 @@ def stream_quality_counts(
     target: str,
     start: str = V.PERIOD_START,
     end: str = V.PERIOD_END,
-    pattern: str = "*.parquet",
 ) -> DataFrame:
     """Running counts of bad payment rows as the feed streams in.
 
     Every row counts, repeats included; the final counts equal the same
     checks on the table at rest.
     """
+    target = feed_run(spark, source, target)
     known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    feed = payment_feed(spark, source, pattern).join(known, "user_id", "left")
+    feed = payment_feed(spark, source).join(known, "user_id", "left")
     t = F.col("payment_time")
     lo = F.to_timestamp_ntz(F.lit(f"{start} 00:00:00"))
     hi = F.to_timestamp_ntz(F.lit(f"{end} 00:00:00"))
