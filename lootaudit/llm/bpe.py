@@ -12,7 +12,8 @@ wherever it occurs and its chunks are encoded as one, so the ids are exact.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -29,8 +30,16 @@ WINDOW = 4
 TAKEN_OF_EIGHT = 8
 
 
+#: Texts whose ids are held as Python numbers at once.
+DECODED_ROWS = 200
+
+
 def load_tokenizer(tokenizer_json: str):
-    """A tokenizer as stored, without truncation or padding."""
+    """A tokenizer as stored, without truncation or padding.
+
+    Spark already runs a task per core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -158,31 +167,39 @@ def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     return rows.mapInArrow(encode_all, schema)
 
 
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[pa.RecordBatch, list[list[int]], list[str]]]:
+    """Small pieces of batches with their token ids and decoded texts."""
+    tokenizer = load_tokenizer(tokenizer_json)
+    for batch in batches:
+        for start in range(0, batch.num_rows, DECODED_ROWS):
+            rows = batch.slice(start, DECODED_ROWS)
+            ids = [i or [] for i in rows.column("token_ids").to_pylist()]
+            yield rows, ids, tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+
 def decode_texts(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """``encoded`` with ``decoded``: the text that the tokenizer gives for ``token_ids``."""
     names = [c for c in encoded.columns if c != "decoded"]
     model = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def decode_all(batches):
-        tokenizer = load_tokenizer(model.value)
-        for batch in batches:
-            ids = [i or [] for i in batch.column("token_ids").to_pylist()]
-            texts = tokenizer.decode_batch(ids, skip_special_tokens=False) if ids else []
-            yield batch.select(names).append_column("decoded", pa.array(texts, pa.string()))
+        for rows, _, texts in _decoded(batches, model.value):
+            yield rows.select(names).append_column("decoded", pa.array(texts, pa.string()))
 
     schema = encoded.select(*names, F.lit("").cast("string").alias("decoded")).schema
     return encoded.select(*names).mapInArrow(decode_all, schema)
 
 
-def token_digests(decoded: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, and hashes of the ids (decimal, joined by a space) and the decoded text."""
+def token_digests(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, and hashes of the ids (decimal, joined by a space) and of the decoded text."""
+    model = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def digest(batches):
-        for batch in batches:
-            ids = [" ".join(map(str, i or [])) for i in batch.column("token_ids").to_pylist()]
-            texts = [t or "" for t in batch.column("decoded").to_pylist()]
-            hexed = [pa.array([hashlib.sha256(t.encode()).hexdigest() for t in c], pa.string()) for c in (ids, texts)]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("n_tokens"), *hexed], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    sized = decoded.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", "decoded")
-    return sized.mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        for rows, ids, texts in _decoded(batches, model.value):
+            listed = [" ".join(map(str, i)) for i in ids]
+            sums = [pa.array([hashlib.sha256(t.encode()).hexdigest() for t in c], pa.string()) for c in (listed, texts)]
+            sizes = pa.array([len(i) for i in ids], pa.int64())
+            yield pa.record_batch([rows.column("doc_id"), sizes, *sums], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    slim = encoded.select(F.col("doc_id").cast("bigint").alias("doc_id"), "token_ids")
+    return slim.mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

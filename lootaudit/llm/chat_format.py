@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootaudit.llm.bpe import load_tokenizer
+
 START, TEXT, END = "<|im_start|>", "<|im_text|>", "<|im_end|>"
 
 
@@ -106,11 +108,9 @@ def format_conversations(conversations: DataFrame, tokenizer_json: str) -> DataF
             yield own, turns
 
     def format_all(batches):
-        from tokenizers import AddedToken, Tokenizer
+        from tokenizers import AddedToken
 
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load_tokenizer(model.value)
         tokenizer.encode_special_tokens = False
         tokenizer.add_special_tokens([AddedToken(mark, normalized=False, special=True) for mark in (START, TEXT, END)])
         for conv, turns in conversation_turns(batches):

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootaudit.llm.bpe import decode_texts, encode_texts, token_digests
+from lootaudit.llm.bpe import encode_texts, token_digests
 from lootaudit.llm.exact_dedup import exact_duplicates
 from lootaudit.llm.language_id import held_out, identify_languages, learn_profiles
 from lootaudit.llm.line_dedup import deduplicate_lines
@@ -68,7 +68,7 @@ def run_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and hashes of the ids and the decoded text of every document."""
     tokenizer = tokenizer_json("word_bpe_49k.json")
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return token_digests(decode_texts(encode_texts(documents, tokenizer).drop("text"), tokenizer))
+    return token_digests(encode_texts(documents, tokenizer), tokenizer)
 
 
 def run_passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
