@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
-from lootaudit.llm.bitfilter import BitFilter
+from lootaudit.llm.bitfilter import BitFilter, slot_of
 from lootaudit.llm.linking import linked_components, register_rows, registers
 from lootaudit.session import checkpoint_dir
 
@@ -59,8 +59,13 @@ def line_shingles(lines: pa.Array, size: int):
         yield at, [xxhash.xxh3_128_digest(raw[a:b]) for a, b in spans], shingled, to
 
 
-def _lines(documents: DataFrame, size: int, functions: int) -> DataFrame:
-    """Every non-blank line: doc_id, place, line (its id) and, once in a while and if asked for, its registers."""
+def _keys(ids: list[bytes]) -> np.ndarray:
+    """The first half of each line id, as a number to filter by."""
+    return np.frombuffer(b"".join(ids), np.int64)[::2]
+
+
+def _lines(documents: DataFrame, size: int, functions: int, only: BitFilter | None = None) -> DataFrame:
+    """Every non-blank line, or those that may be in ``only``: doc_id, place, line (its id) and, once in a while and if asked for, its registers."""
 
     def sign(batches):
         seen: set[bytes] = set()
@@ -69,6 +74,8 @@ def _lines(documents: DataFrame, size: int, functions: int) -> DataFrame:
             for at, ids, values, to in line_shingles(lines, size):
                 length = np.diff(to)
                 full = np.flatnonzero(length)
+                if only is not None:
+                    full = full[only.holds_hashes(_keys(ids)[full])]
                 new = np.zeros(len(ids), bool)
                 for i in full.tolist() if functions else []:
                     new[i] = ids[i] not in seen
@@ -82,6 +89,7 @@ def _lines(documents: DataFrame, size: int, functions: int) -> DataFrame:
                         "doc_id": batch.column("doc_id").take(pa.array(owner[full + at])),
                         "place": pa.array(place[full + at], pa.int64()),
                         "line": pa.array([ids[i] for i in full.tolist()], pa.binary()),
+                        "key": pa.array(_keys(ids)[full]),
                         "text_bytes": pc.binary_length(lines.slice(at, len(ids))).take(pa.array(full)).cast(pa.int64()),
                         "registers": pa.array([signed.get(i) for i in full.tolist()], pa.binary()),
                     }
@@ -89,7 +97,7 @@ def _lines(documents: DataFrame, size: int, functions: int) -> DataFrame:
             if len(seen) > REMEMBERED_LINES:
                 seen.clear()
 
-    return documents.mapInArrow(sign, "doc_id bigint, place bigint, line binary, text_bytes bigint, registers binary")
+    return documents.mapInArrow(sign, "doc_id bigint, place bigint, line binary, key bigint, text_bytes bigint, registers binary")
 
 
 def line_sets(lines: pa.Array, size: int):
@@ -102,18 +110,25 @@ def _texts_of(documents: DataFrame, classes: DataFrame):
     """Reads given lines from the first document that has them."""
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        wanted = classes.join(ids, "id", "left_semi").select("id", "line", F.col("first.doc_id").alias("_doc")).checkpoint()
-        rows = BitFilter(wanted, F.col("_doc")).keep(documents, F.col("doc_id"))
+        wanted = classes.join(ids, "id", "left_semi").select("id", "line", "key", F.col("first.doc_id").alias("_doc")).checkpoint()
+        in_documents, in_lines = BitFilter(wanted, F.col("_doc")), BitFilter(wanted, F.col("key"), hashed=True)
 
         def read(batches):
             for batch in _slices(batches):
+                batch = batch.filter(pa.array(in_documents.holds(batch.column("slot"))))
                 owner, _, lines = split_lines(batch.column("text"))
                 ids = [xxhash.xxh3_128_digest(line) for line in lines.cast(pa.large_binary()).to_pylist()]
-                docs = batch.column("doc_id").take(pa.array(owner))
-                yield pa.record_batch({"doc_id": docs, "line": pa.array(ids, pa.binary()), "text": lines.cast(pa.string())})
+                at = np.flatnonzero(in_lines.holds_hashes(_keys(ids)))
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch.column("doc_id").take(pa.array(owner[at])),
+                        "line": pa.array([ids[i] for i in at.tolist()], pa.binary()),
+                        "text": lines.take(pa.array(at)).cast(pa.string()),
+                    }
+                )
 
+        rows = documents.select("doc_id", "text", slot_of(F.col("doc_id")).alias("slot"))
         lines = rows.mapInArrow(read, "doc_id bigint, line binary, text string")
-        lines = BitFilter(wanted, F.col("line")).keep(lines, F.col("line"))
         found = wanted.join(lines, (wanted["line"] == lines["line"]) & F.col("_doc").eqNullSafe(F.col("doc_id")))
         return found.select("id", "text").dropDuplicates(["id"])
 
@@ -139,7 +154,7 @@ def repeated_lines(
     classes = (
         _lines(documents, characters, functions)
         .groupBy("line")
-        .agg(F.min(order).alias("first"), F.first("registers", ignorenulls=True).alias("registers"), F.max("text_bytes").alias("text_bytes"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(order).alias("first"), F.first("registers", ignorenulls=True).alias("registers"), F.max("text_bytes").alias("text_bytes"), F.first("key").alias("key"), F.count(F.lit(1)).alias("n"))
         .checkpoint()
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -151,10 +166,10 @@ def repeated_lines(
     repeated = (
         named.where("n > 1 OR node IS NOT NULL")
         .join(firsts, "component", "left")
-        .select("line", F.coalesce("stays", "first").alias("stays"))
+        .select("line", "key", F.coalesce("stays", "first").alias("stays"))
         .checkpoint()
     )
-    found = BitFilter(repeated, F.col("line")).keep(_lines(documents, characters, 0).drop("registers", "text_bytes"), F.col("line"))
+    found = _lines(documents, characters, 0, BitFilter(repeated, F.col("key"), hashed=True)).select("doc_id", "place", "line")
     removed = found.join(repeated, "line").where(order != F.col("stays"))
     return removed.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
