@@ -127,6 +127,16 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     return placed.withColumn(name, F.col("_off") + index).drop("_pid", "_mid", "_off")
 
 
+def in_ranges(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """``df`` plus ``name``: the number of the range of ``order`` that a row falls into.
+
+    Ranges follow each other in ``order`` and are about equal in size, however many rows
+    one key has.  They are fixed by a checkpoint, so a lost executor does not move rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*order).checkpoint().withColumn(name, F.spark_partition_id())
+
+
 def approx_ntile(
     df: DataFrame,
     k: int,

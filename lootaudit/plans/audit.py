@@ -3,19 +3,23 @@
 The order follows the questions the audit answers: is the data sound; which
 segmentation explains retention; do draws pay out at the published odds;
 are refunds concentrated on shared devices; and how much revenue is real.
-Each report is stored as Parquet under ``target/reports/<name>``.
+Each report is stored as Parquet under ``target/reports/<name>``.  All reports read
+the tables that the first step loaded, so exports in CSV are audited like Parquet.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lootaudit.plans import jobs
+from lootaudit.plans.storage import load_game_tables
 
-# Reports in the order the audit runs them.
+LOADING = "load_game_tables"
+
+# Reports in the order the audit runs them, after loading the tables.
 AUDIT_ORDER = [
-    ("load_game_tables", jobs.run_load_game_tables),
     ("validate_contract", jobs.run_validate_contract),
     ("data_quality_report", jobs.run_data_quality_report),
     ("duplicate_payments", jobs.run_duplicate_payments),
@@ -38,11 +42,13 @@ AUDIT_ORDER = [
     ("drop_rate_significance", jobs.run_drop_rate_significance),
     ("effective_drop_rate", jobs.run_effective_drop_rate),
     ("pity_sequence_audit", jobs.run_pity_sequence_audit),
+    ("distorted_banner_exposure", jobs.run_distorted_banner_exposure),
     ("refund_rate_deciles", jobs.run_refund_rate_deciles),
     ("accounts_per_device", jobs.run_accounts_per_device),
     ("refund_rate_by_device_flag", jobs.run_refund_rate_by_device_flag),
     ("payment_hours_by_device_flag", jobs.run_payment_hours_by_device_flag),
     ("night_payment_share", jobs.run_night_payment_share),
+    ("payment_gaps", jobs.run_payment_gaps),
     ("refund_bursts", jobs.run_refund_bursts),
     ("refund_latency", jobs.run_refund_latency),
     ("spend_around_device_link", jobs.run_spend_around_device_link),
@@ -53,7 +59,12 @@ AUDIT_ORDER = [
     ("net_revenue", jobs.run_net_revenue),
     ("revenue_waterfall", jobs.run_revenue_waterfall),
     ("top_tier_shift", jobs.run_top_tier_shift),
+    ("net_value_segments", jobs.run_net_value_segments),
     ("monthly_net_revenue", jobs.run_monthly_net_revenue),
+    ("month_end_restatement", jobs.run_month_end_restatement),
+    ("daily_revenue", jobs.run_daily_revenue),
+    ("cohort_lifetime_value", jobs.run_cohort_lifetime_value),
+    ("segmentation_comparison", jobs.run_segmentation_comparison),
     ("top_net_spenders", jobs.run_top_net_spenders),
 ]
 
@@ -67,16 +78,29 @@ _SCHEMA = T.StructType(
 )
 
 
-def full_audit_run(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Run every report on the tables in ``folder`` and store each one.
+def full_audit_run(spark: SparkSession, folder: str, target: str, fmt: str = "parquet") -> DataFrame:
+    """Load the tables in ``folder`` (Parquet or CSV), run every report on them and store each one.
 
     Returns one row per report: its step number, name, stored row count and
     location.  Each report overwrites its own folder, so a rerun after a
     failure leaves a complete, consistent set.
     """
-    done = []
-    for step, (name, job) in enumerate(AUDIT_ORDER, start=1):
+    tables, done = f"{target}/tables", []
+    steps = [(LOADING, lambda spark, _: load_game_tables(spark, folder, tables, fmt)), *AUDIT_ORDER]
+    for step, (name, job) in enumerate(steps, start=1):
         path = f"{target}/reports/{name}"
-        job(spark, folder).write.mode("overwrite").parquet(path)
+        job(spark, tables).write.mode("overwrite").parquet(path)
         done.append((step, name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(done, _SCHEMA)
+
+
+def audit_exports(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Audit CSV exports: per table, the rows loaded and how often they break a constraint.
+
+    Every report of the audit is stored under ``target`` too.
+    """
+    full_audit_run(spark, folder, target, fmt="csv")
+    loaded = spark.read.parquet(f"{target}/reports/{LOADING}")
+    broken = spark.read.parquet(f"{target}/reports/validate_contract").groupBy("table_name").agg(F.sum("violation_count").alias("n"))
+    counts = loaded.join(broken, "table_name", "left")
+    return counts.select("table_name", "row_count", F.coalesce("n", F.lit(0)).cast("bigint").alias("violation_count"))

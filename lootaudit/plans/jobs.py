@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lootaudit.operators import anomalies as an
 from lootaudit.operators import approx as ax
+from lootaudit.operators import draw_spend as ds
 from lootaudit.operators import drop_rates as dr
 from lootaudit.operators import exposure as ex
 from lootaudit.operators import features as ft
@@ -19,8 +20,10 @@ from lootaudit.operators import graph as gr
 from lootaudit.operators import lifecycle as lc
 from lootaudit.operators import profile as pf
 from lootaudit.operators import quality as qa
+from lootaudit.operators import restatement as rs
 from lootaudit.operators import revenue as rv
 from lootaudit.operators import scoring as sc
+from lootaudit.operators import segmentation as sn
 from lootaudit.operators import segments as sg
 from lootaudit.plans import storage as st
 from lootaudit.session import job_dir
@@ -308,6 +311,33 @@ def run_distorted_banner_exposure(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def run_cohort_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return lc.cohort_lifetime_value(*_t(spark, folder, "users", "payments", "device_accounts"))
+
+
+def run_segmentation_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.segmentation_comparison(*_t(spark, folder, "users", "payments", "login_sessions"))
+
+
+def run_month_end_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return rs.month_end_restatement(*_t(spark, folder, "payments", "device_accounts"))
+
+
+def _draw_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Which purchase paid for which draw; not among the tables that the audit loads."""
+    return spark.read.parquet(table_path(folder, "draw_purchases"))
+
+
+def run_banner_revenue_by_draw_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return ds.banner_revenue_by_draw_cost(*_t(spark, folder, "payments", "gacha_results"), _draw_purchases(spark, folder))
+
+
+def run_odds_compensation(spark: SparkSession, folder: str) -> DataFrame:
+    payments, draws, banners = _t(spark, folder, "payments", "gacha_results", "probability_disclosure")
+    purchases, _ = st.merge_payment_versions(payments)
+    return ds.odds_compensation(purchases, draws, banners, _draw_purchases(spark, folder))
+
+
 # Stored tables and streams.  Output goes to a stable folder per job and
 # input folder under the session warehouse, so reruns replace (or, for
 # streams, resume) their own earlier output.

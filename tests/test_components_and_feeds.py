@@ -6,6 +6,8 @@ import datetime as dt
 import random
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lootaudit.functions.components import connected_components
@@ -72,3 +74,21 @@ def test_csv_quotes_backslashes_and_line_breaks_survive(spark):
         out.write('user_id,signup_date,country,platform\n1,2025-01-02,"a ""b"" c","x\ny"\n2,,"back\\",ios\n')
     got = sorted(tuple(r) for r in read_csv_table(spark, path, "users").collect())
     assert got == [(1, dt.date(2025, 1, 2), 'a "b" c', "x\ny"), (2, None, "back\\", "ios")]
+
+
+def test_csv_typed_cells_are_strict_and_an_absent_refund_flag_is_false(spark):
+    # Made-up exports: one without the refund column, others with cells that only look like values.
+    folder = tempfile.mkdtemp(prefix="run-csv-")
+
+    def read(name, text):
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as out:
+            out.write(text)
+        return [tuple(r) for r in read_csv_table(spark, f"{folder}/{name}.csv", "payments" if "pay" in name else "users").collect()]
+
+    header = "payment_id,user_id,payment_time,amount,product_id,product_type,device_id,payment_method"
+    (row,) = read("pay_old", header + ",refund_time\n1,2,2025-01-02 03:04:05,10,p,t,d,m,\n")
+    assert row[8] is False and row[9] is None
+    assert read("pay_new", header + ",is_refunded,refund_time\n1,2,2025-01-02 03:04:05,10,p,t,d,m,,\n")[0][8] is None
+    for name, cells in {"u1": '"",2025-01-02', "u2": "1,2025", "u3": "x,2025-01-02"}.items():
+        with pytest.raises(Exception):
+            read(name, f"user_id,signup_date,country,platform\n{cells},KR,ios\n")

@@ -74,6 +74,16 @@ def test_clustered_tables_read_back_exactly(spark, tables):
     assert len(months) > 3
 
 
+def test_merging_any_subset_again_changes_nothing(spark, tables):
+    payments = tables["payments"]
+    merged, conflicts = (df.checkpoint() for df in st.merge_payment_versions(payments))
+    assert conflicts.count() > 0
+    single = conflicts.dropDuplicates(["payment_id"])
+    for subset in (single, payments.where("payment_id % 3 = 0"), merged):
+        now, apart = st.update_merged_payments(merged, conflicts, subset)
+        assert _same_multiset(now, merged) and _same_multiset(apart, conflicts)
+
+
 def test_merge_is_idempotent_and_sets_conflicts_apart(spark, tables):
     merged, conflicts = st.merge_payment_versions(tables["payments"])
     again, none = st.merge_payment_versions(merged)
@@ -181,8 +191,8 @@ def test_full_audit_stores_every_report_in_order(spark):
     folder = data_dir("odd")
     target = tempfile.mkdtemp(prefix="run-audit-")
     steps = audit.full_audit_run(spark, folder, target).orderBy("step").collect()
-    assert [r["report_name"] for r in steps] == [name for name, _ in audit.AUDIT_ORDER]
-    assert [r["step"] for r in steps] == list(range(1, len(audit.AUDIT_ORDER) + 1))
+    assert [r["report_name"] for r in steps] == [audit.LOADING, *[name for name, _ in audit.AUDIT_ORDER]]
+    assert [r["step"] for r in steps] == list(range(1, len(audit.AUDIT_ORDER) + 2))
     by_name = {r["report_name"]: r for r in steps}
     for name, job in [("net_revenue", jobs.run_net_revenue), ("refund_latency", jobs.run_refund_latency),
                       ("cluster_net_revenue", jobs.run_cluster_net_revenue),
