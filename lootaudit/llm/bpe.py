@@ -27,7 +27,7 @@ from lootaudit.llm import hashing
 MEMORY_CHUNKS = 600_000
 #: Bytes that the rolling hash looks at, and how many of 8 possible borders it takes.
 WINDOW = 4
-TAKEN_OF_EIGHT = 8
+TAKEN_OF_EIGHT = 4
 
 
 #: Texts whose ids are held as Python numbers at once.
