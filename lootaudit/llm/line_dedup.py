@@ -162,7 +162,8 @@ def repeated_lines(
         classes, rows_per_band, functions, similarity_pct, _texts_of(documents, classes), partial(line_sets, size=characters)
     ).checkpoint()
     named = classes.join(parts, classes["id"] == parts["node"], "left")
-    firsts = named.where("node IS NOT NULL").groupBy("component").agg(F.min("first").alias("stays"))
+    # Stored first, so that the join below is dealt on its own and a huge component can be split.
+    firsts = named.where("node IS NOT NULL").groupBy("component").agg(F.min("first").alias("stays")).checkpoint()
     repeated = (
         named.where("n > 1 OR node IS NOT NULL")
         .join(firsts, "component", "left")
