@@ -136,7 +136,7 @@ def _texts_of(documents: DataFrame, classes: DataFrame):
 
 
 def repeated_lines(
-    documents: DataFrame, characters: int = 8, similarity_pct: int = 85, bands: int = 12, rows_per_band: int = 4
+    documents: DataFrame, characters: int = 5, similarity_pct: int = 65, bands: int = 28, rows_per_band: int = 4
 ) -> DataFrame:
     """The lines to remove: one row (``doc_id``, ``places``) per document that loses lines.
 
@@ -146,6 +146,10 @@ def repeated_lines(
     over any number of steps form a component, which keeps its first line by doc_id
     (nulls last) and position.  Blank lines are never removed.  Rows that repeat a
     doc_id and text are treated as one document.
+
+    With the default values, lines of 60 characters are alike if one word of up to seven
+    letters differs, longer lines if more does.  A pair at exactly 65 % is proposed with
+    a chance of more than 0.995, and more similar pairs with a higher one.
     """
     checkpoint_dir(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))

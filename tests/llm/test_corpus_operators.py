@@ -96,8 +96,8 @@ def test_lines_match_all_pairs(spark):
     lines = ["".join(rng.choices("abcdef ghijk", k=60)) for _ in range(12)] + ["", "short", "é" * 9]
     docs = [None, "", *["\n".join(rng.choices(lines, k=4) + [rng.choice(lines)[:-1] + "!"]) for _ in range(25)]]
     flat = [(d, i, line.strip()) for d, text in enumerate(docs) if text is not None for i, line in enumerate(text.split("\n"))]
-    sets = [{x[i : i + 8] for i in range(len(x) - 7)} if len(x) >= 8 else {x} if x else set() for _, _, x in flat]
-    first = components(sets, lambda a, b: 100 * len(a & b) >= 85 * len(a | b))
+    sets = [{x[i : i + 5] for i in range(len(x) - 4)} if len(x) >= 5 else {x} if x else set() for _, _, x in flat]
+    first = components(sets, lambda a, b: 100 * len(a & b) >= 65 * len(a | b))
     expected = {
         d: None if text is None else "\n".join(text.split("\n")[i] for n, (own, i, _) in enumerate(flat) if own == d and first[n] == n)
         for d, text in enumerate(docs)
@@ -107,6 +107,21 @@ def test_lines_match_all_pairs(spark):
     assert all(r["place"] == "x" for r in got)
 
 
+def test_lines_with_an_inner_change_are_repeated(spark):
+    """Made-up lines of 60 to 100 characters; each comes again with one character or one word changed."""
+    rng = random.Random(8)
+    docs, other = [], []
+    for i in range(60):
+        words = ["".join(rng.choices("abcdefghijklmnopqrst", k=5)) for _ in range(11 + i % 6)]
+        docs.append(" ".join(words))
+        at = rng.randrange(1, len(words) - 1)
+        words[at] = "vwxyz" if i % 2 else words[at][:2] + "z" + words[at][3:]
+        other.append(" ".join(words))
+    assert {len(x) for x in docs} <= set(range(60, 101))
+    got = {r["doc_id"]: r["text"] for r in deduplicate_lines(spark.createDataFrame(rows_from(docs + other), SCHEMA)).collect()}
+    assert [got[i] for i in range(120)] == docs + [""] * 60
+
+
 def test_passages_match_all_windows(spark, texts):
     split = [words_of(t) for t in texts]
     seen = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
