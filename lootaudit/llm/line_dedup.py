@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lootaudit.llm import hashing
 from lootaudit.llm.bitfilter import BitFilter, slot_of
 from lootaudit.llm.linking import linked_components, register_rows, registers
+from lootaudit.llm.row_keys import ROW, with_row_keys
 from lootaudit.session import checkpoint_dir
 
 #: Texts are worked on in blocks that stay in a core's cache.
@@ -65,7 +66,7 @@ def _keys(ids: list[bytes]) -> np.ndarray:
 
 
 def _lines(documents: DataFrame, size: int, functions: int, only: BitFilter | None = None) -> DataFrame:
-    """Every non-blank line, or those that may be in ``only``: doc_id, place, line (its id) and, once in a while and if asked for, its registers."""
+    """Every non-blank line, or those that may be in ``only``: doc_id, row, place, line (its id) and, once in a while and if asked for, its registers."""
 
     def sign(batches):
         seen: set[bytes] = set()
@@ -87,6 +88,7 @@ def _lines(documents: DataFrame, size: int, functions: int, only: BitFilter | No
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").take(pa.array(owner[full + at])),
+                        ROW: batch.column(ROW).take(pa.array(owner[full + at])),
                         "place": pa.array(place[full + at], pa.int64()),
                         "line": pa.array([ids[i] for i in full.tolist()], pa.binary()),
                         "key": pa.array(_keys(ids)[full]),
@@ -97,7 +99,7 @@ def _lines(documents: DataFrame, size: int, functions: int, only: BitFilter | No
             if len(seen) > REMEMBERED_LINES:
                 seen.clear()
 
-    return documents.mapInArrow(sign, "doc_id bigint, place bigint, line binary, key bigint, text_bytes bigint, registers binary")
+    return documents.mapInArrow(sign, f"doc_id bigint, {ROW} bigint, place bigint, line binary, key bigint, text_bytes bigint, registers binary")
 
 
 def line_sets(lines: pa.Array, size: int):
@@ -107,11 +109,11 @@ def line_sets(lines: pa.Array, size: int):
 
 
 def _texts_of(documents: DataFrame, classes: DataFrame):
-    """Reads given lines from the first document that has them."""
+    """Reads given lines from the first row that has them."""
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        wanted = classes.join(ids, "id", "left_semi").select("id", "line", "key", F.col("first.doc_id").alias("_doc")).checkpoint()
-        in_documents, in_lines = BitFilter(wanted, F.col("_doc")), BitFilter(wanted, F.col("key"), hashed=True)
+        wanted = classes.join(ids, "id", "left_semi").select("id", "line", "key", F.col(f"first.{ROW}").alias("_first")).checkpoint()
+        in_documents, in_lines = BitFilter(wanted, F.col("_first")), BitFilter(wanted, F.col("key"), hashed=True)
 
         def read(batches):
             for batch in _slices(batches):
@@ -121,15 +123,15 @@ def _texts_of(documents: DataFrame, classes: DataFrame):
                 at = np.flatnonzero(in_lines.holds_hashes(_keys(ids)))
                 yield pa.record_batch(
                     {
-                        "doc_id": batch.column("doc_id").take(pa.array(owner[at])),
+                        ROW: batch.column(ROW).take(pa.array(owner[at])),
                         "line": pa.array([ids[i] for i in at.tolist()], pa.binary()),
                         "text": lines.take(pa.array(at)).cast(pa.string()),
                     }
                 )
 
-        rows = documents.select("doc_id", "text", slot_of(F.col("doc_id")).alias("slot"))
-        lines = rows.mapInArrow(read, "doc_id bigint, line binary, text string")
-        found = wanted.join(lines, (wanted["line"] == lines["line"]) & F.col("_doc").eqNullSafe(F.col("doc_id")))
+        rows = documents.select(ROW, "text", slot_of(F.col(ROW)).alias("slot"))
+        lines = rows.mapInArrow(read, f"{ROW} bigint, line binary, text string")
+        found = wanted.join(lines, (wanted["line"] == lines["line"]) & (F.col("_first") == F.col(ROW)))
         return found.select("id", "text").dropDuplicates(["id"])
 
     return texts_of
@@ -138,23 +140,24 @@ def _texts_of(documents: DataFrame, classes: DataFrame):
 def repeated_lines(
     documents: DataFrame, characters: int = 5, similarity_pct: int = 65, bands: int = 28, rows_per_band: int = 4
 ) -> DataFrame:
-    """The lines to remove: one row (``doc_id``, ``places``) per document that loses lines.
+    """The lines to remove: one row (``_row``, ``places``) per document that loses lines.
 
-    ``places`` are 0-based line numbers, in order.  A line is compared without the
-    white space at its ends; two lines are alike if their sets of ``characters``-long
-    shingles have a Jaccard similarity of ``similarity_pct`` % or more.  Lines linked
-    over any number of steps form a component, which keeps its first line by doc_id
-    (nulls last) and position.  Blank lines are never removed.  Rows that repeat a
-    doc_id and text are treated as one document.
+    ``documents`` come from :func:`with_row_keys`, so that each row is a document of its
+    own, also without a doc_id or with a repeated one.  ``places`` are 0-based line
+    numbers, in order.  A line is compared without the white space at its ends; two lines
+    are alike if their sets of ``characters``-long shingles have a Jaccard similarity of
+    ``similarity_pct`` % or more.  Lines linked over any number of steps form a component,
+    which keeps its first line by doc_id (nulls last) and position.  Blank lines are never
+    removed.
 
     With the default values, lines of 60 characters are alike if one word of up to seven
     letters differs, longer lines if more does.  A pair at exactly 65 % is proposed with
     a chance of more than 0.995, and more similar pairs with a higher one.
     """
     checkpoint_dir(documents.sparkSession)
-    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), ROW, F.col("text").cast("string").alias("text"))
     functions = bands * rows_per_band
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW, "place")
     classes = (
         _lines(documents, characters, functions)
         .groupBy("line")
@@ -174,9 +177,9 @@ def repeated_lines(
         .select("line", "key", F.coalesce("stays", "first").alias("stays"))
         .checkpoint()
     )
-    found = _lines(documents, characters, 0, BitFilter(repeated, F.col("key"), hashed=True)).select("doc_id", "place", "line")
+    found = _lines(documents, characters, 0, BitFilter(repeated, F.col("key"), hashed=True)).select("doc_id", ROW, "place", "line")
     removed = found.join(repeated, "line").where(order != F.col("stays"))
-    return removed.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    return removed.groupBy(ROW).agg(F.array_sort(F.collect_set("place")).alias("places"))
 
 
 def deduplicate_lines(documents: DataFrame, **parameters) -> DataFrame:
@@ -186,14 +189,15 @@ def deduplicate_lines(documents: DataFrame, **parameters) -> DataFrame:
     null with no lines.  Parameters and rules are those of :func:`repeated_lines`.
     Columns of those names are replaced; all others are passed through.
     """
-    removed = repeated_lines(documents, **parameters).toDF("_line_doc", "_line_places").checkpoint()
+    documents = with_row_keys(documents)
+    removed = repeated_lines(documents, **parameters).toDF("_line_row", "_line_places").checkpoint()
     names = [c for c in documents.columns if c not in ("lines_total", "lines_removed")]
     breaks = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("bigint")
     rows = documents.select(*names, breaks.alias("lines_total"), F.lit(0).cast("bigint").alias("lines_removed"))
-    key = F.col("doc_id").cast("bigint")
-    losing = BitFilter(removed, F.col("_line_doc"))
-    changed = losing.keep(rows, key).join(removed, key.eqNullSafe(F.col("_line_doc")), "left").drop("_line_doc")
-    return losing.keep(rows, key, held=False).unionByName(changed.mapInArrow(_cut_lines, rows.schema))
+    key = F.col(ROW)
+    losing = BitFilter(removed, F.col("_line_row"))
+    changed = losing.keep(rows, key).join(removed, key == F.col("_line_row"), "left").drop("_line_row")
+    return losing.keep(rows, key, held=False).unionByName(changed.mapInArrow(_cut_lines, rows.schema)).drop(ROW)
 
 
 def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

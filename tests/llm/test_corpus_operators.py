@@ -122,6 +122,16 @@ def test_lines_with_an_inner_change_are_repeated(spark):
     assert [got[i] for i in range(120)] == docs + [""] * 60
 
 
+def test_lines_of_rows_that_share_an_id_or_have_none(spark):
+    line = "this line stands in two of the documents"
+    texts = [(None, f"{line}\nabcdefgh"), (None, f"{line}\nijklmnop"), (None, "qrstuvwx\nyzabdegj"), (4, "13579246"), (4, "86429753"), (4, "13579246")]
+    rows = [(i, t, "en", "s", 0, n, "x", None) for n, (i, t) in enumerate(texts)]
+    got = deduplicate_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r["text"] for r in got if r["doc_id"] == 4) == ["", "13579246", "86429753"]
+    left = "\n".join(r["text"] for r in got if r["doc_id"] is None).split("\n")
+    assert sorted(left) == sorted([line, "abcdefgh", "ijklmnop", "qrstuvwx", "yzabdegj"])
+
+
 def test_passages_match_all_windows(spark, texts):
     split = [words_of(t) for t in texts]
     seen = Counter(tuple(w[i : i + 35]) for w in split for i in range(len(w) - 34))
