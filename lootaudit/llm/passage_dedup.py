@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
 from lootaudit.llm.bitfilter import BitFilter
+from lootaudit.llm.row_keys import ROW, with_row_keys
 from lootaudit.session import checkpoint_dir
 
 #: Text bytes whose hashes meet in one part, and hashes that a task gathers before it sends them.
@@ -242,16 +243,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     Elsewhere is any other position of any document, the same one included; all copies
     go.  ``text`` becomes the words that stay, joined by one space; ``n_words`` and
     ``n_removed`` count words before and removed.  A null text becomes an empty one.  Texts shorter than
-    the window stay whole.  Rows without a doc_id or with a repeated one are searched
-    like all others, and rows that share an id lose the places found in any of them.
+    the window stay whole.  Each row is a document of its own, also without a doc_id or
+    with a repeated one.
     Other columns are passed through, except those two names.
     """
     checkpoint_dir(documents.sparkSession)
     size = (window + 1) // 2
-    no_id = F.lit(-(1 << 62))  # stands for a missing doc_id
-    key: Column = F.coalesce(F.col("doc_id").cast("bigint"), no_id)
+    names = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
+    documents = with_row_keys(documents)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    slim = documents.select(key.alias("doc"), text.alias("text"))
+    slim = documents.select(F.col(ROW).alias("doc"), text.alias("text"))
     parts = int((slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1)
     repeated = _repeated_blocks(slim, size, parts).checkpoint()
     blocks = _blocks_to_check(slim, repeated, size, parts).checkpoint()
@@ -260,8 +261,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     found = _repeated_windows(near, window, size, windows // (PART_BYTES // 8) + 1)
     spans = found.withColumnRenamed("spans", "_passage_spans").checkpoint()
 
-    names = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
-    rows = documents.select(*names, text.alias("_passage_text"), key.alias("_passage_doc"))
+    rows = documents.select(*names, text.alias("_passage_text"), F.col(ROW).alias("_passage_doc"))
     with_spans = BitFilter(spans, F.col("doc"))
     changed = with_spans.keep(rows, F.col("_passage_doc")).join(spans, F.col("_passage_doc") == spans["doc"], "left").drop("doc")
     others = with_spans.keep(rows, F.col("_passage_doc"), held=False).withColumn("_passage_spans", F.lit(None).cast("binary"))

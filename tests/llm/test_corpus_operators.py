@@ -145,6 +145,15 @@ def test_passages_match_all_windows(spark, texts):
         assert (got[d]["n_words"], got[d]["n_removed"]) == (len(w), stay.count(False))
 
 
+def test_passages_of_rows_that_share_an_id_or_have_none(spark):
+    """Only the texts with the passage lose words, at its places."""
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [(None, say("p", 40) + " a"), (None, say("b", 60)), (7, "c " + say("p", 40)), (7, say("d", 60))]
+    rows = [(i, t, "en", "s", 0, n, "x", None) for n, (i, t) in enumerate(texts)]
+    got = {r["id"]: r["text"] for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: "a", 1: texts[1][1], 2: "c", 3: texts[3][1]}
+
+
 def test_exact_duplicates(spark, texts):
     texts = [*texts, "on e", "o n e", "\tone", "x" * 70_000 + "a", "x" * 70_000 + "b"]
     plain = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in texts]
