@@ -22,9 +22,11 @@ from lootaudit.session import job_dir, run_id
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language cannot be told, as they hold no letters; fills in missing labels."""
-    found = identify_languages(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drops documents without letters; fills in missing labels if any language was learnt."""
+    found = identify_languages(docs, learn_profiles(docs))
+    found = found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    predicted = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
