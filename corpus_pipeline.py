@@ -18,6 +18,7 @@ from lootaudit.llm.language_id import UNKNOWN, identify_languages, learn_profile
 from lootaudit.llm.line_dedup import deduplicate_lines
 from lootaudit.llm.mixing import mix_sources, take_copies
 from lootaudit.llm.near_duplicates import near_duplicates
+from lootaudit.llm.row_keys import ROW, with_row_keys
 from lootaudit.session import job_dir, run_id
 
 
@@ -36,9 +37,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keeps one row of each group of near duplicates: the first by doc_id, nulls last."""
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
