@@ -21,13 +21,20 @@ from lootaudit.llm.near_duplicates import near_duplicates
 from lootaudit.llm.row_keys import ROW, with_row_keys
 from lootaudit.session import job_dir, run_id
 
+#: A label is wrong if the text is nearer to another language by so much of a cosine.
+CLEAR_LEAD = 0.3
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters; fills in missing labels if any language was learnt."""
-    found = identify_languages(docs, learn_profiles(docs))
+    """Drops documents without letters; fills in missing labels and replaces clearly wrong ones.
+
+    Without any label no language can be learnt, and all labels stay missing.
+    """
+    found = identify_languages(docs, learn_profiles(docs), label="lang")
     found = found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
     predicted = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
-    return found.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
+    label = F.when(F.col("lang_lead") >= CLEAR_LEAD, predicted).otherwise(F.coalesce("lang", predicted))
+    return found.withColumn("lang", label).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

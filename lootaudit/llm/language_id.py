@@ -119,19 +119,23 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = 5_000) -> Prof
     return Profiles([lang for lang, _ in rows], prototypes.astype(np.float32))
 
 
-def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
+def identify_languages(documents: DataFrame, profiles: Profiles, label: str | None = None) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``lang_score``, from the whole ``text`` alone.
 
     ``lang_score`` is the cosine with the chosen prototype, 0 to 1.  A null text or one
     without letters is ``und`` with score 0, as is every text if nothing was learnt.
-    Equal cosines go to the first language by name.  Columns of those names are
-    replaced; all others are passed through, repeated rows too.
+    Equal cosines go to the first language by name.  ``label`` names a column of given
+    languages and adds ``lang_lead``: how far ``lang_score`` is above the cosine with the
+    given one, or null if that was not learnt or the text is ``und``.  Columns of those
+    names are replaced; all others are passed through, repeated rows too.
     """
-    names = [c for c in documents.columns if c not in ("lang_pred", "lang_score")]
+    added = ["lang_pred", "lang_score", *(["lang_lead"] if label else [])]
+    names = [c for c in documents.columns if c not in added]
     known = documents.sparkSession.sparkContext.broadcast(profiles)
 
     def identify(batches):
         languages = np.array([*known.value.languages, UNKNOWN], object)
+        place = {lang: i for i, lang in enumerate(known.value.languages)}
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             for at, vectors in text_vectors(texts):
@@ -141,10 +145,18 @@ def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
                 score = np.where(best == len(languages) - 1, 0, np.clip(near[np.arange(len(near)), best], 0, 1))
                 rows = batch.slice(at, len(vectors)).select(names)
                 rows = rows.append_column("lang_pred", pa.array(languages[best], pa.string()))
-                yield rows.append_column("lang_score", pa.array(score, pa.float64()))
-
-    schema = documents.select(*names, F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
-    return documents.select(*names, F.col("text").cast("string").alias("_lang_text")).mapInArrow(identify, schema)
+                rows = rows.append_column("lang_score", pa.array(score, pa.float64()))
+                if label:
+                    given = np.array([place.get(x, -1) for x in batch.column("_lang_label").slice(at, len(vectors)).to_pylist()], np.int64)
+                    lead = near[np.arange(len(near)), best] - near[np.arange(len(near)), given]
+                    unknown = (given < 0) | (best == len(languages) - 1)
+                    rows = rows.append_column("lang_lead", pa.array(lead.astype(np.float64), mask=unknown))
+                yield rows
+
+    lead = [F.lit(None).cast("double").alias("lang_lead")] if label else []
+    schema = documents.select(*names, F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score"), *lead).schema
+    given = [F.col(label).cast("string").alias("_lang_label")] if label else []
+    return documents.select(*names, *given, F.col("text").cast("string").alias("_lang_text")).mapInArrow(identify, schema)
 
 
 def held_out(doc_id: Column) -> Column:
