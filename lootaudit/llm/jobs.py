@@ -17,6 +17,7 @@ from lootaudit.llm.near_duplicates import near_duplicates
 from lootaudit.llm.neighbours import nearest_neighbours
 from lootaudit.llm.passage_dedup import remove_repeated_passages
 from lootaudit.llm.sharding import shuffle_into_shards
+from lootaudit.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +81,11 @@ def run_passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one by id, found among all vectors."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), asks=F.col("vec_id") % 100 == 0)
+
+
+def run_token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = count_tokens(documents, tokenizer_json("byte_bpe_50k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    return counted.select("doc_id", size, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
