@@ -10,16 +10,23 @@ changed groups to ``<target>/updates/batch=<id>``.  Replaying a batch
 overwrites exactly its own folder, and :func:`read_upserts` takes, per
 group, the value from the latest batch: the merge happens on read, and no
 stored row is ever rewritten.
+
+Seen rows and running totals are kept in a RocksDB state store: on the executors'
+disks, with its changes saved to the checkpoint folder, so they may outgrow memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import UTC, datetime
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from lootaudit import vocabulary as V
-from lootaudit.functions.timeparts import hour_start, wall_clock_hour
+from lootaudit.functions.timeparts import epoch_micros, hour_start
 from lootaudit.operators.features import shared_device_flags
 from lootaudit.schemas import SCHEMAS
 
@@ -58,9 +65,19 @@ def feed_run(spark: SparkSession, source: str, target: str) -> str:
     return f"{target}/run={number}"
 
 
-def _run(writer, checkpoint: str) -> None:
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
     """Run a stream over everything available now, then stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    before = spark.conf.get(_STATE_STORE, None)
+    # A query takes the session's settings along when it starts; others keep their own.
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_STATE_STORE, before) if before else spark.conf.unset(_STATE_STORE)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -93,7 +110,7 @@ def payment_stream_ingest(spark: SparkSession, source: str, target: str) -> Data
     target = feed_run(spark, source, target)
     feed = payment_feed(spark, source).dropDuplicates()
     writer = feed.writeStream.format("parquet").option("path", f"{target}/table").outputMode("append")
-    _run(writer, f"{target}/_checkpoint")
+    _run(spark, writer, f"{target}/_checkpoint")
     return spark.read.parquet(f"{target}/table")
 
 
@@ -108,7 +125,7 @@ def hourly_revenue_stream(spark: SparkSession, source: str, target: str) -> Data
         F.sum(F.when(F.col("is_refunded"), amt)).alias("refunded_amount"),
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(_upsert_writer(target))
-    _run(writer, f"{target}/_checkpoint")
+    _run(spark, writer, f"{target}/_checkpoint")
     out = read_upserts(spark, target, ["window_start"], ["payment_count", "gross_amount", "refunded_amount"])
     return out.select(
         "window_start",
@@ -118,6 +135,69 @@ def hourly_revenue_stream(spark: SparkSession, source: str, target: str) -> Data
     )
 
 
+_HOUR_MS = 3_600_000
+
+
+class _NightWindow(StatefulProcessor):
+    """One user's payments in one hour: seen rows, totals, and a timer that closes the window."""
+
+    def __init__(self, grace_ms: int):
+        self._grace_ms = grace_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._total = handle.getValueState("total", "payment_count bigint, amount bigint, closed boolean")
+        self._seen = handle.getMapState("seen", "digest string", "seen boolean")
+
+    def _window(self, key: tuple) -> Row:
+        start = datetime.fromtimestamp(key[0] * 3_600, UTC).replace(tzinfo=None)
+        return Row(window_start=start, user_id=key[1], **dict(zip(("payment_count", "amount", "closed"), self._total.get(), strict=True)))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        close = (key[0] + 1) * _HOUR_MS + self._grace_ms
+        known = self._total.get() if self._total.exists() else None
+        # The watermark tells how far the feed has come; a window that begins later than
+        # its own end was never open, so it starts out closed.
+        count, amount, closed = known or (0, None, timerValues.getCurrentWatermarkInMs() >= close)
+        changed = False
+        for row in rows:
+            if not self._seen.containsKey((row.digest,)):
+                self._seen.updateValue((row.digest,), (True,))
+                count, changed = count + 1, True
+                if row.amount is not None:
+                    amount = (amount or 0) + row.amount
+        if changed:
+            self._total.update((count, amount, closed))
+            if known is None and not closed:
+                self._handle.registerTimer(close)
+            yield self._window(key)
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        count, amount, _ = self._total.get()
+        self._total.update((count, amount, True))
+        yield self._window(key)
+
+    def close(self) -> None:
+        pass
+
+
+def _hours(micros: Column) -> Column:
+    return F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
+
+
+def night_windows(spark: SparkSession, target: str) -> DataFrame:
+    """The night windows stored so far in a monitor's run folder, also while it runs.
+
+    ``closed`` tells whether the feed has passed the window's end; a late payment still
+    changes the amounts of a closed window.
+    """
+    columns = ["payment_count", "amount", "closed"]
+    updates = spark.read.schema("window_start timestamp_ntz, user_id bigint, payment_count bigint, amount bigint, closed boolean, batch bigint").parquet(f"{target}/updates")
+    # A window may be written twice in one batch: as it changes, then as it closes.
+    latest = F.max_by(F.struct(*columns), F.struct("batch", "closed"))
+    return updates.groupBy("window_start", "user_id").agg(latest.alias("_v")).select("window_start", "user_id", "_v.*")
+
+
 def night_payment_monitor(
     spark: SparkSession,
     source: str,
@@ -125,35 +205,50 @@ def night_payment_monitor(
     target: str,
     hours=(2, 5),
     min_accounts: int = V.SHARED_DEVICE_MIN_ACCOUNTS,
+    grace_minutes: int = 60,
+    until: str = V.PERIOD_END,
+    files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Night payments of suspect shared-device accounts per user and hour.
 
-    The device flags are computed once in batch and joined to the stream as
-    a static table.  Each micro-batch emits the (hour, user) windows it
-    changed, so a window appears as soon as it has payments and is final
-    once its hour has passed and late rows stop arriving.
+    The suspect accounts are found and stored once, before the feed is read.  A window
+    appears as soon as it has payments and is marked closed once the feed has come
+    ``grace_minutes`` past its end (see :func:`night_windows`).  Payments of a closed
+    window still count and correct it, however late they are.
+
+    The clock of the feed is the latest payment time seen.  Times from ``until`` on do
+    not move it, so that a single wrong date closes no window early.
     """
     target = feed_run(spark, source, target)
     lo, hi = hours
-    suspects = shared_device_flags(links, min_accounts).where(F.col("device_flag") == V.SUSPECT).select("user_id")
-    feed = payment_feed(spark, source).where(
-        F.col("user_id").isNotNull()
-        & F.col("payment_time").isNotNull()
-        & wall_clock_hour("payment_time").between(lo, hi)
-    )
-    kept = feed.join(suspects, "user_id", "left_semi").dropDuplicates()
-    agg = kept.groupBy(hour_start("payment_time").alias("window_start"), "user_id").agg(
-        F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("amount")
+    flags = shared_device_flags(links, min_accounts).where(F.col("device_flag") == V.SUSPECT)
+    flags.select("user_id").write.mode("overwrite").parquet(f"{target}/suspects")
+    suspects = spark.read.parquet(f"{target}/suspects")
+
+    micros = epoch_micros("payment_time")
+    usual = F.col("payment_time") < F.lit(until).cast("timestamp_ntz")
+    clock = F.timestamp_micros(F.when(usual, micros).otherwise(F.lit(0).cast("bigint")))
+    feed = payment_feed(spark, source, files_per_trigger)
+    ahead = _hours(micros) - F.when(usual, _hours(micros)).otherwise(F.lit(0))
+    timed = feed.withColumns({"clock": clock, "ahead": ahead}).withWatermark("clock", "0 seconds")
+    # The hour is read off the clock, which keeps this filter behind it: the clock must
+    # see the payments of the day too.
+    hour = _hours(F.unix_micros("clock")) + F.col("ahead")
+    timed = timed.withColumn("hour", hour).where(F.col("user_id").isNotNull() & F.pmod("hour", F.lit(24)).between(lo, hi))
+    # Without the clock column no row counts as late, so none is dropped.
+    digest = F.sha2(F.to_json(F.struct(*feed.columns), {"ignoreNullFields": "false"}), 256)
+    kept = timed.join(suspects, "user_id", "left_semi").select(
+        "hour", "user_id", F.col("amount").cast("bigint").alias("amount"), digest.alias("digest")
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(_upsert_writer(target))
-    _run(writer, f"{target}/_checkpoint")
-    out = read_upserts(spark, target, ["window_start", "user_id"], ["payment_count", "amount"])
-    return out.select(
-        "window_start",
-        F.col("user_id").cast("bigint"),
-        F.col("payment_count").cast("bigint"),
-        F.col("amount").cast("bigint"),
+    windows = kept.groupBy("hour", "user_id").transformWithState(
+        _NightWindow(grace_minutes * 60_000),
+        "window_start timestamp_ntz, user_id bigint, payment_count bigint, amount bigint, closed boolean",
+        "Update",
+        "EventTime",
     )
+    writer = windows.writeStream.outputMode("update").foreachBatch(_upsert_writer(target))
+    _run(spark, writer, f"{target}/_checkpoint")
+    return night_windows(spark, target).drop("closed")
 
 
 QUALITY_CHECKS = (
@@ -200,7 +295,7 @@ def stream_quality_counts(
         *[F.count(F.when(conds[c], 1)).alias(c) for c in QUALITY_CHECKS],
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(_upsert_writer(target))
-    _run(writer, f"{target}/_checkpoint")
+    _run(spark, writer, f"{target}/_checkpoint")
     wide = read_upserts(spark, target, [], ["rows_seen", *QUALITY_CHECKS])
     rows = F.array(
         *[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("violation_count")) for c in QUALITY_CHECKS]

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lootaudit.functions.timeparts import hour_start, wall_clock_hour
@@ -172,6 +173,56 @@ def test_night_monitor_equals_batch(spark, feed, tables):
     assert _same_multiset(got, want.select(*got.columns))
 
 
+def _payment_file(spark, folder, name, rows):
+    """Made-up payments (payment_id, user_id, time, amount) as one more file of a feed."""
+    table = spark.createDataFrame(rows, "payment_id bigint, user_id bigint, t string, amount bigint").select(
+        "payment_id", "user_id", F.col("t").cast("timestamp_ntz").alias("payment_time"), F.col("amount").cast("decimal(12,0)").alias("amount"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["payments"].fields[4:]],
+    )
+    part = tempfile.mkdtemp(prefix="run-part-")
+    table.coalesce(1).write.mode("overwrite").parquet(part)
+    (f,) = [x for x in os.listdir(part) if x.endswith(".parquet")]
+    os.link(f"{part}/{f}", f"{folder}/{name}.parquet")
+
+
+def test_night_windows_close_while_the_feed_goes_on(spark):
+    folder, target = tempfile.mkdtemp(prefix="run-nights-"), tempfile.mkdtemp(prefix="run-closing-")
+    links = spark.createDataFrame([("d", u) for u in range(1, 7)], "device_id string, user_id bigint")
+    night = (1, 1, "2025-02-01 02:10:00", 100)
+    _payment_file(spark, folder, "a", [night, (2, 2, "2025-02-02 02:59:59", 7), (3, 1, "2025-02-01 12:00:00", 1), (4, 9, "2025-02-01 03:00:00", 1)])
+    _payment_file(spark, folder, "b", [(5, 9, "2025-02-02 03:30:00", 1), (6, 1, "2031-02-01 12:00:00", 1)])
+
+    def windows():
+        ps.night_payment_monitor(spark, folder, links, target)
+        return {(str(r["window_start"]), r["user_id"]): (r["payment_count"], r["amount"], r["closed"]) for r in ps.night_windows(spark, f"{target}/run=0").collect()}
+
+    first, second = ("2025-02-01 02:00:00", 1), ("2025-02-02 02:00:00", 2)
+    # The feed has come to half past three, so only the first night is over; a wrong date closes nothing.
+    assert windows() == {first: (1, 100, True), second: (1, 7, False)}
+    _payment_file(spark, folder, "c", [night, (7, 1, "2025-02-01 02:40:00", None), (8, 1, "2025-02-01 02:50:00", 20), (9, 9, "2025-02-02 04:00:00", 1)])
+    assert windows() == {first: (3, 120, True), second: (1, 7, True)}
+
+
+def test_an_interrupted_batch_is_done_again(spark, feed, tables, monkeypatch):
+    target = tempfile.mkdtemp(prefix="run-broken-")
+    links = tables["device_accounts"]
+    whole = ps.night_payment_monitor(spark, feed, links, tempfile.mkdtemp(prefix="run-whole-"))
+
+    def breaking_writer(folder):
+        def write(batch, number):
+            batch.write.mode("overwrite").parquet(f"{folder}/updates/batch={number}")
+            if number == 1:
+                raise OSError("the executor is gone")
+
+        return write
+
+    with monkeypatch.context() as m:
+        m.setattr(ps, "_upsert_writer", breaking_writer)
+        with pytest.raises(StreamingQueryException):
+            ps.night_payment_monitor(spark, feed, links, target, files_per_trigger=2)
+    assert _same_multiset(ps.night_payment_monitor(spark, feed, links, target, files_per_trigger=2), whole)
+
+
 def test_stream_quality_counts_equal_counts_at_rest(spark, feed, tables):
     target = tempfile.mkdtemp(prefix="run-quality-")
     got = {r["check_name"]: (r["violation_count"], r["rows_seen"])
