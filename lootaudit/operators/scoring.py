@@ -20,6 +20,7 @@ from lootaudit import vocabulary as V
 from lootaudit.functions.timeparts import wall_clock_hour
 from lootaudit.operators.features import device_links
 from lootaudit.operators.graph import account_clusters
+from lootaudit.session import checkpoint_dir
 
 FEATURES = [
     "max_device_accounts",
@@ -122,7 +123,8 @@ def abnormal_payer_model(
     label: str = "is_abnormal_payment",
 ) -> DataFrame:
     """``abnormal_score`` in [0, 1] for every users row; higher is more suspect."""
-    feats = account_features(users, payments, links, draws, logins).persist()
+    checkpoint_dir(users.sparkSession)
+    feats = account_features(users, payments, links, draws, logins).checkpoint()
     train = (
         labels.where(F.col(label).isNotNull() & (F.col("user_id") % 2 == 0))
         .select("user_id", F.col(label).cast("double").alias("label"))

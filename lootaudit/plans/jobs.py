@@ -14,6 +14,7 @@ from lootaudit.operators import anomalies as an
 from lootaudit.operators import approx as ax
 from lootaudit.operators import draw_spend as ds
 from lootaudit.operators import drop_rates as dr
+from lootaudit.operators import early_retention as er
 from lootaudit.operators import exposure as ex
 from lootaudit.operators import features as ft
 from lootaudit.operators import graph as gr
@@ -290,6 +291,11 @@ def run_approx_spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return ax.approx_spend_tiers(*_t(spark, folder, "payments"))
 
 
+def run_early_retention_model(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("users", "payments", "gacha_results", "onboarding_events", "login_sessions")
+    return er.early_retention_model(*_t(spark, folder, *names))
+
+
 def run_abnormal_payer_model(spark: SparkSession, folder: str) -> DataFrame:
     return sc.abnormal_payer_model(
         *_t(
