@@ -1,9 +1,8 @@
-"""A filter of fixed size that drops rows early, before a join would shuffle them.
+"""A filter of bounded size that drops rows early, before a join would shuffle them.
 
-The filter is a bitmap of ``BITS`` hash slots, so it takes 8 MB to send to every
-task however many keys it holds.  It never drops a row whose key was added; with
-very many keys it fills up and lets all rows through, and the join that follows
-does the rest.
+The filter is a bitmap of hash slots, sixteen or more for each key up to ``MOST_BITS``
+(64 MB).  It never drops a row whose key was added.  With more keys than that it fills up
+slowly and lets more of the other rows through, and the join that follows does the rest.
 """
 
 from __future__ import annotations
@@ -13,41 +12,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 26
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 29
 _PER_ROW = 32_768
 
 
 class BitFilter:
-    """Slots of the keys in one column of a table."""
+    """Slots of the keys in one column of a table, which should be stored."""
 
     def __init__(self, keys: DataFrame, key: Column, hashed: bool = False):
         """``hashed`` says that the keys are hashes already and need no other one."""
-        slot = F.pmod(key, F.lit(BITS)) + 1 if hashed else slot_of(key)
-        # At most BITS / _PER_ROW = 2048 rows of 4 KB each reach the driver.
+        self._size = min(max(1 << (16 * keys.count()).bit_length(), LEAST_BITS), MOST_BITS)
+        # Bitmap functions number slots from 1.
+        slot = F.pmod(key if hashed else slot_of(key), F.lit(self._size)) + 1
+        # At most MOST_BITS / _PER_ROW rows of 4 KB each reach the driver.
         rows = (
             keys.select(slot.alias("s"))
             .groupBy(F.bitmap_bucket_number("s").alias("n"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("s")).alias("bits"))
             .collect()
         )
-        bits = np.zeros((BITS // _PER_ROW, _PER_ROW // 8), np.uint8)
+        bits = np.zeros((self._size // _PER_ROW, _PER_ROW // 8), np.uint8)
         for r in rows:
             bits[r["n"] - 1] = np.frombuffer(r["bits"], np.uint8)
         # Few keys leave most of it empty, so it travels compressed.
         self._packed = keys.sparkSession.sparkContext.broadcast(pa.compress(bits.tobytes(), "zstd", asbytes=True))
         self._bits: np.ndarray | None = None
 
-    def holds(self, slots: pa.Array | np.ndarray) -> np.ndarray:
-        """For each value of :func:`slot_of`: may its key be in the table?"""
+    def holds(self, hashes: pa.Array | np.ndarray) -> np.ndarray:
+        """For each value of :func:`slot_of`, or key that is a hash: may it be in the table?"""
         if self._bits is None:
-            self._bits = np.frombuffer(pa.decompress(self._packed.value, BITS // 8, "zstd"), np.uint8)
-        at = np.asarray(slots).astype(np.int64) - 1
+            self._bits = np.frombuffer(pa.decompress(self._packed.value, self._size // 8, "zstd"), np.uint8)
+        at = np.asarray(hashes).astype(np.int64) % self._size
         return (self._bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
-    def holds_hashes(self, keys: np.ndarray) -> np.ndarray:
-        """The same for keys that are hashes."""
-        return self.holds(keys % BITS + 1)
-
     def keep(self, rows: DataFrame, key: Column, held: bool = True) -> DataFrame:
         """The rows whose key may be in the table, or with ``held=False`` all the others."""
         names = rows.columns
@@ -61,5 +58,5 @@ class BitFilter:
 
 
 def slot_of(key: Column) -> Column:
-    """The slot of a key, from 1 to ``BITS``; bitmap functions number slots from 1."""
-    return F.pmod(F.xxhash64(key), F.lit(BITS)) + 1
+    """The hash that decides a key's slot."""
+    return F.xxhash64(key)

@@ -2,8 +2,9 @@
 
 Texts are cut into chunks at borders that depend only on the text around them: a
 border may follow white space, where a rolling hash of the bytes before it says so.
-The same passage is therefore cut alike in every document, and a task encodes each
-distinct chunk once.  What can tie tokens together across a border is the characters
+The same passage is therefore cut alike in every document, and a worker encodes each
+distinct chunk once.  A new chunk is put together from its words, which are remembered
+too, so only new words go through the tokenizer.  What can tie tokens together across a border is the characters
 next to it: for each such combination, the two chunks are encoded once more as one
 text.  If that disagrees with the two encodings put together, the border is given up
 wherever it occurs and its chunks are encoded as one, so the ids are exact.
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
 
-#: Distinct chunks that a task remembers before it starts afresh; bounds its memory.
-MEMORY_CHUNKS = 600_000
+#: Distinct chunks, and words, that a worker remembers before it starts afresh; bounds its memory.
+MEMORY_CHUNKS = 400_000
+#: New words that go through the tokenizer as one text.
+JOINED = 50
 #: Bytes that the rolling hash looks at, and how many of 8 possible borders it takes.
 WINDOW = 4
 TAKEN_OF_EIGHT = 4
@@ -48,15 +51,55 @@ def load_tokenizer(tokenizer_json: str):
     return tokenizer
 
 
-def chunk_borders(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places within texts where a chunk may start, in order."""
+def joint_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Gives each text of a list its ids, many texts at once.
+
+    A tokenizer takes about as long for a word as for ten, so short texts are encoded as
+    one with a special token in between, which parts them like the end of a text does.
+    """
+
+    def each(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    parting = None
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        mark = token.content
+        if token.special and not token.normalized and each([f"a {mark} b"])[0] == [*each(["a "])[0], number, *each([" b"])[0]]:
+            parting = number, mark
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        if parting is None:
+            return each(texts)
+        number, mark = parting
+        groups = [texts[i : i + JOINED] for i in range(0, len(texts), JOINED)]
+        joined = [mark.join(g) for g in groups]
+        out = []
+        for group, text, ids in zip(groups, joined, each(joined), strict=True):
+            if text.count(mark) != len(group) - 1:
+                out += each(group)
+                continue
+            at = -1
+            for _ in range(len(group) - 1):
+                to = ids.index(number, at + 1)
+                out.append(ids[at + 1 : to])
+                at = to
+            out.append(ids[at + 1 :])
+        return out
+
+    return encode
+
+
+def possible_borders(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places within texts where a word follows white space, and whether a chunk may start there."""
     if len(data) <= WINDOW:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, bool)
     space = hashing.is_space(data)
-    after = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    after = after[(after >= WINDOW) & ~np.isin(after, bounds)]
-    rolling = hashing.runs(data.astype(np.uint64) + np.uint64(1), WINDOW)
-    return after[(rolling[after - WINDOW] & np.uint64(7)) < TAKEN_OF_EIGHT]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    after = np.flatnonzero(space[:-1] & ~space[1:] & ~edge[1:-1]) + 1
+    after = after[after >= WINDOW]
+    rolling = sum(data[after - i].astype(np.uint64) << np.uint64(8 * i - 8) for i in range(1, WINDOW + 1))
+    return after, (hashing.mix(rolling + np.uint64(1)) & np.uint64(7)) < TAKEN_OF_EIGHT
 
 
 def _border_contexts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -77,12 +120,56 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
+class PieceMemory:
+    """Token ids of distinct pieces of text, found by their bytes."""
+
+    def __init__(self):
+        self._known: dict[bytes, int] = {}
+        self._ids = np.zeros(1 << 16, np.int32)
+        self._ends = np.zeros(1, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def _add(self, pieces: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces)), strict=True))
+        used = int(self._ends[-1])
+        if used + len(ids) > len(self._ids):
+            self._ids = np.concatenate([self._ids[:used], np.zeros(used + len(ids), np.int32)])
+        self._ids[used : used + len(ids)] = ids
+        self._ends = np.concatenate([self._ends, used + np.cumsum(lengths)])
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, make: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces of ``data`` in a row, and how many each has.
+
+        ``make`` gives the same for new pieces, from their starts, ends and bytes.
+        """
+        sizes = ends - starts
+        _, first, which = np.unique(hashing.word_hashes(data, starts, ends, False), return_index=True, return_inverse=True)
+        # Pieces with one hash are taken as one only if their bytes agree.
+        other = sizes != sizes[first][which]
+        if not other.any():
+            differ = data[_ranges(starts, sizes)] != data[_ranges(starts[first][which], sizes)]
+            if differ.any():
+                other = np.logical_or.reduceat(differ, np.cumsum(sizes) - sizes)
+        if other.any():
+            first, which = np.arange(len(starts)), np.arange(len(starts))
+        raw = data.tobytes()
+        pieces = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        new = {p: i for p, i in zip(pieces, first.tolist(), strict=True) if p not in self._known}
+        if new:
+            at = np.fromiter(new.values(), np.int64, len(new))
+            self._add(list(new), *make(starts[at], ends[at], list(new)))
+        place = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))[which]
+        lengths = self._ends[place + 1] - self._ends[place]
+        return self._ids[_ranges(self._ends[place], lengths)], lengths
+
+
 class ChunkEncoder:
-    """Encodes texts through a memory of distinct chunks.
+    """Encodes texts through a memory of distinct chunks and words.
 
     ``encode`` must give each text of a list its ids.  A tokenizer that keeps white
     space may tie any two words together, so for it each whole text is one chunk.
-    Within a block of texts, equal chunks are found by a 64-bit hash.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
@@ -90,26 +177,12 @@ class ChunkEncoder:
         parts = encode(["a b\nc", "a", "b", "c"])
         self._cuts = parts[0] == parts[1] + parts[2] + parts[3]
         self._sound: dict[int, bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids = np.zeros(0, np.int32)
-        self._ends = np.zeros(1, np.int64)
-
-    def _places(self, chunks: list[bytes]) -> np.ndarray:
-        """The number of each distinct chunk in the memory, after encoding the new ones."""
-        new = [c for c in chunks if c not in self._known]
-        if new:
-            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
-            encoded = self._encode([c.decode() for c in new])
-            ends = self._ends[-1] + np.cumsum([len(ids) for ids in encoded])
-            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
-            self._ends = np.concatenate([self._ends, ends])
-        return np.fromiter(map(self._known.__getitem__, chunks), np.int64, len(chunks))
+        self._chunks, self._words = PieceMemory(), PieceMemory()
 
     def _sound_borders(self, raw: bytes, data: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The borders whose two sides encode alone as they do together."""
+        """Whether the two sides of each border encode alone as they do together."""
+        if not len(at):
+            return np.zeros(0, bool)
         distinct, first, which = np.unique(_border_contexts(data, at), return_index=True, return_inverse=True)
         new = [(c, p) for c, p in zip(distinct.tolist(), at[first].tolist(), strict=True) if c not in self._sound]
         texts = []
@@ -122,26 +195,47 @@ class ChunkEncoder:
         ids = self._encode(texts)
         for i, (context, _) in enumerate(new):
             self._sound[context] = ids[3 * i] == ids[3 * i + 1] + ids[3 * i + 2]
-        return at[np.array([self._sound[c] for c in distinct.tolist()], bool)[which]]
+        return np.array([self._sound[c] for c in distinct.tolist()], bool)[which]
+
+    def _new_words(self, starts: np.ndarray, ends: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._encode([w.decode() for w in words])
+        return np.fromiter(chain.from_iterable(encoded), np.int32), np.array([len(ids) for ids in encoded], np.int64)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and their bounds."""
-        if len(self._known) > MEMORY_CHUNKS:
-            self._forget()
-        raw = data.tobytes()
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
+        if len(self._chunks) > MEMORY_CHUNKS:
+            self._chunks = PieceMemory()
+        if len(self._words) > MEMORY_CHUNKS:
+            self._words = PieceMemory()
+        at, taken = possible_borders(data, bounds) if self._cuts else (np.zeros(0, np.int64), np.zeros(0, bool))
+        sound = self._sound_borders(data.tobytes(), data, at, bounds)
         border = np.zeros(len(data) + 1, bool)
-        places = chunk_borders(data, bounds) if self._cuts else []
-        if len(places):
-            border[self._sound_borders(raw, data, places, bounds)] = True
-        border[bounds] = True
+        border[bounds] = border[at[sound & taken]] = True
         stops = np.flatnonzero(border)
-        starts, ends = stops[:-1], stops[1:]
-        _, first, which = np.unique(hashing.word_hashes(data, starts, ends, False), return_index=True, return_inverse=True)
-        spans = zip(starts[first].tolist(), ends[first].tolist(), strict=True)
-        chunk = self._places([raw[a:b] for a, b in spans])[which]
-        lengths = self._ends[chunk + 1] - self._ends[chunk]
-        to = np.concatenate([[0], np.cumsum(lengths)])
-        return self._ids[_ranges(self._ends[chunk], lengths)], to[np.searchsorted(stops, bounds)]
+        border[at[sound]] = True
+        word_stops = np.flatnonzero(border)
+
+        def new_chunks(starts: np.ndarray, ends: np.ndarray, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            first, last = np.searchsorted(word_stops, starts), np.searchsorted(word_stops, ends)
+            words = _ranges(first, last - first)
+            ids, lengths = self._words.encode(data, word_stops[words], word_stops[words + 1], self._new_words)
+            return ids, np.add.reduceat(lengths, np.cumsum(last - first) - (last - first))
+
+        ids, lengths = self._chunks.encode(data, stops[:-1], stops[1:], new_chunks)
+        return ids, np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(stops, bounds)]
+
+
+#: The encoder of this worker's last tokenizer, so that what it remembers serves later tasks too.
+_ENCODERS: dict[str, ChunkEncoder] = {}
+
+
+def _worker_encoder(tokenizer_json: str) -> ChunkEncoder:
+    if tokenizer_json not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[tokenizer_json] = ChunkEncoder(joint_encoder(load_tokenizer(tokenizer_json)))
+    return _ENCODERS[tokenizer_json]
 
 
 def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -155,8 +249,7 @@ def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode_all(batches):
-        tokenizer = load_tokenizer(model.value)
-        encoder = ChunkEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        encoder = _worker_encoder(model.value)
         for batch in batches:
             for at, data, bounds in hashing.text_blocks(batch.column("_bpe_text")):
                 ids, ends = encoder.encode(data, bounds)

@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BLOCK_BYTES = 1 << 20
+LONG_WORD = 64
 #: Rows of an Arrow batch that are converted at once.
 SLICE_ROWS = 1_000
 
@@ -86,13 +88,21 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
-    """A 64-bit hash of each word; ``fold_case`` treats A-Z as a-z."""
+    """A 64-bit hash of each word; ``fold_case`` treats A-Z as a-z.
+
+    Words of up to ``LONG_WORD`` bytes are hashed together as polynomials.  Those collide
+    for long words of certain regular patterns, so longer words are hashed one by one.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    codes = _BYTE_CODE[_LOWER[data] if fold_case else data]
+    if fold_case:
+        data = _LOWER[data]
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes * _powers("up", len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _powers("down", len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(_BYTE_CODE[data] * _powers("up", len(data)), out=total[1:])
+    out = mix((total[ends] - total[starts]) * _powers("down", len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        out[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]])
+    return out
 
 
 def runs(values: np.ndarray, size: int) -> np.ndarray:
@@ -141,14 +151,17 @@ def fingerprints(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [raw[i : i + 16] for i in range(0, len(raw), 16)]
 
 
-def minima(values: np.ndarray, bounds: np.ndarray, functions: int) -> np.ndarray:
+def minima(values: np.ndarray, bounds: np.ndarray, functions: int, only: slice = slice(None)) -> np.ndarray:
     """The least value of each of ``functions`` 32-bit hash functions over each non-empty text.
 
-    Row i belongs to text i; empty texts have rows of the largest value.
+    Row i belongs to text i; empty texts have rows of the largest value.  ``only`` picks
+    some of the functions.
     """
     rng = np.random.default_rng(functions)
     factor = rng.integers(0, 2**31, functions, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     flip = rng.integers(0, 2**32, functions, dtype=np.uint32)
+    factor, flip = factor[only], flip[only]
+    functions = len(flip)
     full = np.flatnonzero(np.diff(bounds))
     out = np.full((functions, len(bounds) - 1), 2**32 - 1, np.uint32)
     if not len(full):
@@ -161,3 +174,23 @@ def minima(values: np.ndarray, bounds: np.ndarray, functions: int) -> np.ndarray
         np.multiply(work, factor[k], out=work)
         out[k, full] = np.minimum.reduceat(work, starts)
     return out.T
+
+
+def binned_minima(values: np.ndarray, bounds: np.ndarray, functions: int, bins: int = 4, groups: int = 2) -> np.ndarray:
+    """Like :func:`minima`, with ``functions * bins`` columns for little more than ``functions`` passes.
+
+    Each function is asked for its least value in each of ``bins`` random parts of a text's
+    values.  Columns of one function are next to each other.  ``groups`` of functions part
+    the values differently, so that an uneven part does not weigh on all of them.  A part
+    without values has the largest value.
+    """
+    out = np.full((functions, bins, len(bounds) - 1), 2**32 - 1, np.uint32)
+    size = -(-functions // groups)
+    for g in range(groups):
+        part = (values >> np.uint64(8 * g)).astype(np.uint8) % np.uint8(bins)
+        for b in range(bins):
+            own = part == b
+            to = np.concatenate([[0], np.cumsum(own)])[bounds]
+            own_functions = slice(g * size, (g + 1) * size)
+            out[own_functions, b] = minima(values[own], to, functions, own_functions).T
+    return out.reshape(functions * bins, len(bounds) - 1).T

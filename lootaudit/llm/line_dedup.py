@@ -22,13 +22,17 @@ from lootaudit.llm import hashing
 from lootaudit.llm.bitfilter import BitFilter, slot_of
 from lootaudit.llm.linking import linked_components, register_rows, registers
 from lootaudit.llm.row_keys import ROW, with_row_keys
-from lootaudit.session import checkpoint_dir
+from lootaudit.llm.scratch import Scratch
 
 #: Texts are worked on in blocks that stay in a core's cache.
 BLOCK_BYTES = 1 << 18
 _CODE_STEP = np.uint64(0xD1342543DE82EF95)
 
 
+#: Random parts of a line's shingles that each hash function is asked for.
+BINS = 4
+#: Registers that decide whether two lines are worth their full sets.
+COMPARED = 48
 #: Lines whose registers a task has just given and does not repeat.
 REMEMBERED_LINES = 200_000
 
@@ -76,14 +80,14 @@ def _lines(documents: DataFrame, size: int, functions: int, only: BitFilter | No
                 length = np.diff(to)
                 full = np.flatnonzero(length)
                 if only is not None:
-                    full = full[only.holds_hashes(_keys(ids)[full])]
+                    full = full[only.holds(_keys(ids)[full])]
                 new = np.zeros(len(ids), bool)
                 for i in full.tolist() if functions else []:
                     new[i] = ids[i] not in seen
                     seen.add(ids[i])
                 fresh = np.flatnonzero(new)
                 bounds = np.concatenate([[0], np.cumsum(length[fresh])])
-                minima = hashing.minima(values[np.repeat(new, length)], bounds, functions)
+                minima = hashing.binned_minima(values[np.repeat(new, length)], bounds, functions // BINS, BINS)
                 signed = dict(zip(fresh.tolist(), register_rows(registers(minima)).to_pylist(), strict=True))
                 yield pa.record_batch(
                     {
@@ -120,7 +124,7 @@ def _texts_of(documents: DataFrame, classes: DataFrame):
                 batch = batch.filter(pa.array(in_documents.holds(batch.column("slot"))))
                 owner, _, lines = split_lines(batch.column("text"))
                 ids = [xxhash.xxh3_128_digest(line) for line in lines.cast(pa.large_binary()).to_pylist()]
-                at = np.flatnonzero(in_lines.holds_hashes(_keys(ids)))
+                at = np.flatnonzero(in_lines.holds(_keys(ids)))
                 yield pa.record_batch(
                     {
                         ROW: batch.column(ROW).take(pa.array(owner[at])),
@@ -138,7 +142,7 @@ def _texts_of(documents: DataFrame, classes: DataFrame):
 
 
 def repeated_lines(
-    documents: DataFrame, characters: int = 5, similarity_pct: int = 65, bands: int = 28, rows_per_band: int = 4
+    documents: DataFrame, characters: int = 5, similarity_pct: int = 65, bands: int = 30, rows_per_band: int = 4
 ) -> DataFrame:
     """The lines to remove: one row (``_row``, ``places``) per document that loses lines.
 
@@ -154,29 +158,29 @@ def repeated_lines(
     letters differs, longer lines if more does.  A pair at exactly 65 % is proposed with
     a chance of more than 0.995, and more similar pairs with a higher one.
     """
-    checkpoint_dir(documents.sparkSession)
+    scratch = Scratch(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), ROW, F.col("text").cast("string").alias("text"))
     functions = bands * rows_per_band
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW, "place")
-    classes = (
+    signed = scratch.store(
         _lines(documents, characters, functions)
         .groupBy("line")
         .agg(F.min(order).alias("first"), F.first("registers", ignorenulls=True).alias("registers"), F.max("text_bytes").alias("text_bytes"), F.first("key").alias("key"), F.count(F.lit(1)).alias("n"))
-        .checkpoint()
         .withColumn("id", F.monotonically_increasing_id())
     )
+    classes = scratch.store(signed.drop("registers"))
     parts = linked_components(
-        classes, rows_per_band, functions, similarity_pct, _texts_of(documents, classes), partial(line_sets, size=characters)
-    ).checkpoint()
+        scratch, signed, rows_per_band, functions, similarity_pct, _texts_of(documents, classes), partial(line_sets, size=characters), COMPARED
+    )
     named = classes.join(parts, classes["id"] == parts["node"], "left")
     # Stored first, so that the join below is dealt on its own and a huge component can be split.
-    firsts = named.where("node IS NOT NULL").groupBy("component").agg(F.min("first").alias("stays")).checkpoint()
-    repeated = (
+    firsts = scratch.store(named.where("node IS NOT NULL").groupBy("component").agg(F.min("first").alias("stays")))
+    repeated = scratch.store(
         named.where("n > 1 OR node IS NOT NULL")
         .join(firsts, "component", "left")
         .select("line", "key", F.coalesce("stays", "first").alias("stays"))
-        .checkpoint()
     )
+    scratch.drop(classes, firsts)
     found = _lines(documents, characters, 0, BitFilter(repeated, F.col("key"), hashed=True)).select("doc_id", ROW, "place", "line")
     removed = found.join(repeated, "line").where(order != F.col("stays"))
     return removed.groupBy(ROW).agg(F.array_sort(F.collect_set("place")).alias("places"))
@@ -190,7 +194,7 @@ def deduplicate_lines(documents: DataFrame, **parameters) -> DataFrame:
     Columns of those names are replaced; all others are passed through.
     """
     documents = with_row_keys(documents)
-    removed = repeated_lines(documents, **parameters).toDF("_line_row", "_line_places").checkpoint()
+    removed = Scratch(documents.sparkSession).store(repeated_lines(documents, **parameters).toDF("_line_row", "_line_places"))
     names = [c for c in documents.columns if c not in ("lines_total", "lines_removed")]
     breaks = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("bigint")
     rows = documents.select(*names, breaks.alias("lines_total"), F.lit(0).cast("bigint").alias("lines_removed"))

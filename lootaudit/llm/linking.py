@@ -1,11 +1,13 @@
 """Link similar texts through banded MinHash registers, without forming all pairs.
 
 An item has an ``id`` and ``registers``: one 16-bit number per hash function.
-Items that agree on all registers of a band share a bucket.  Within a bucket
+Items that agree on all registers of a band share a bucket.  Which buckets are shared is
+found from 4 bytes for each band, sent in bundles by hash range; only what is in a shared
+bucket becomes rows.  Within a bucket
 
 1. every item is paired with the bucket's smallest and largest id only, the
    pairs are confirmed on their full sets, and linked items become components;
-2. in the buckets that still hold several components, items of different
+2. in the buckets of four items and more that still hold several components, items of different
    components are compared, block against block: by registers first, then the
    items with a likely partner on their full sets.  A block reports only the
    links that join components.
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from lootaudit.functions.components import connected_components
 from lootaudit.llm.bitfilter import BitFilter
 from lootaudit.llm.hashing import mix
-from lootaudit.session import checkpoint_dir
+from lootaudit.llm.scratch import Scratch
 
 MANTISSA_BITS = 10
 #: A crowded bucket is split into blocks of so many items and so much text at most.
@@ -35,6 +37,9 @@ BLOCK_TEXT = 4 << 20
 #: Blocks are packed into groups of about so many rows or bytes, compared by one task at a time.
 PACK_ROWS = 20_000
 PACK_TEXT = 8 << 20
+#: Band hashes that meet in one part, and that a task gathers before it sends them.
+PART_KEYS = 3_000_000
+SENT_KEYS = 2_000_000
 #: Pairs whose sets are held at once while they are confirmed.
 CONFIRMED_ROWS = 100
 
@@ -61,19 +66,68 @@ def register_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(raw, np.uint16).reshape(len(column), -1)
 
 
-def _bucket_keys(items: DataFrame, rows_per_band: int, only: BitFilter | None = None) -> DataFrame:
-    """One row (id, band, key) for each band of each item, or for those that may be in ``only``."""
+def _band_hashes(column: pa.Array, rows_per_band: int) -> np.ndarray:
+    """One row per item with a 64-bit hash for each of its bands."""
+    rows = register_matrix(column).astype(np.uint64)
+    bands = rows.reshape(len(rows), -1, rows_per_band)
+    keys = np.broadcast_to(np.arange(1, bands.shape[1] + 1, dtype=np.uint64), bands.shape[:2])
+    for i in range(rows_per_band):
+        keys = mix(keys + bands[:, :, i])
+    return keys
+
+
+def _bucket(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """A bucket's number: the part of the hash range it is in, and 31 more bits."""
+    part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    return (part << np.uint64(31) | hashes & np.uint64((1 << 31) - 1)).astype(np.int64)
+
+
+def _shared_buckets(items: DataFrame, rows_per_band: int, parts: int) -> DataFrame:
+    """The ``key`` of every bucket that holds two items or more."""
+
+    def send(keys: np.ndarray) -> pa.RecordBatch:
+        keys = np.sort(keys)
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        again = np.diff(np.append(first, len(keys))) > 1
+        keys = keys[first]
+        # Each bucket goes out once, with a mark if it was shared here already.
+        values = ((keys & ((1 << 31) - 1)) << 1 | again).astype(np.uint32)
+        own, cuts = np.unique(keys >> 31, return_index=True)
+        blobs = [v.tobytes() for v in np.split(values, cuts[1:])]
+        return pa.record_batch({"part": pa.array(own, pa.int64()), "keys": pa.array(blobs, pa.binary())})
+
+    def spread(batches):
+        held, count = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(_bucket(_band_hashes(batch.column("registers"), rows_per_band), parts).ravel())
+                count += len(held[-1])
+            if count > SENT_KEYS:
+                yield send(np.concatenate(held))
+                held, count = [], 0
+        if count:
+            yield send(np.concatenate(held))
+
+    def meet(table: pa.Table) -> pa.Table:
+        values = np.sort(np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32))
+        keys = values >> np.uint32(1)
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        marked = np.bitwise_or.reduceat(values & np.uint32(1), first) > 0
+        shared = keys[first][marked | (np.diff(np.append(first, len(keys))) > 1)]
+        return pa.table({"key": pa.array(table.column("part")[0].as_py() << 31 | shared.astype(np.int64))})
+
+    sent = items.select("registers").mapInArrow(spread, "part bigint, keys binary")
+    return sent.groupBy("part").applyInArrow(meet, "key bigint")
+
+
+def _members(items: DataFrame, rows_per_band: int, parts: int, shared: BitFilter) -> DataFrame:
+    """One row (id, band, key) for each band of an item whose bucket may be in ``shared``."""
 
     def spread(batches):
         for batch in batches:
             if batch.num_rows:
-                rows = register_matrix(batch.column("registers")).astype(np.uint64)
-                bands = rows.reshape(len(rows), -1, rows_per_band)
-                keys = np.broadcast_to(np.arange(1, bands.shape[1] + 1, dtype=np.uint64), bands.shape[:2])
-                for i in range(rows_per_band):
-                    keys = mix(keys + bands[:, :, i])
-                keys = keys.astype(np.int64)
-                item, band = np.nonzero(np.ones(keys.shape, bool) if only is None else only.holds_hashes(keys))
+                keys = _bucket(_band_hashes(batch.column("registers"), rows_per_band), parts)
+                item, band = np.nonzero(shared.holds(keys))
                 ids = np.asarray(batch.column("id"))[item]
                 yield pa.record_batch({"id": pa.array(ids), "band": pa.array(band, pa.int32()), "key": pa.array(keys[item, band])})
 
@@ -122,9 +176,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, sets: SetsOf, percent: int) -
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _likely(pairs: DataFrame, items: DataFrame, least: float) -> DataFrame:
-    """The pairs whose registers agree well enough."""
-    side = items.select("id", "registers")
+def _likely(pairs: DataFrame, items: DataFrame, compared: int, least: float) -> DataFrame:
+    """The pairs whose first ``compared`` registers agree well enough."""
+    side = items.select("id", F.substring("registers", 1, 2 * compared))
     both = pairs.join(side.toDF("a", "_ra"), "a").join(side.toDF("b", "_rb"), "b")
 
     def kept(batches):
@@ -201,37 +255,54 @@ def _links(rows_per_band: int, least: float, sets: SetsOf, percent: int):
 
 
 def linked_components(
-    items: DataFrame, rows_per_band: int, functions: int, percent: int, texts_of: Callable[[DataFrame], DataFrame], sets: SetsOf
+    scratch: Scratch,
+    items: DataFrame,
+    rows_per_band: int,
+    functions: int,
+    percent: int,
+    texts_of: Callable[[DataFrame], DataFrame],
+    sets: SetsOf,
+    compared: int | None = None,
 ) -> DataFrame:
     """One row (``node``, ``component``) for every item that is linked with another.
 
-    ``items`` has ``id`` (bigint, unique), ``registers`` and ``text_bytes``; it must be
-    stored or checkpointed.  ``texts_of`` takes a table of ids and returns ``id`` and
+    ``items`` has ``id`` (bigint, unique), ``registers`` and ``text_bytes``; it is stored in
+    ``scratch`` and removed when it has served.  ``texts_of`` takes a table of ids and returns ``id`` and
     ``text``; ``sets`` turns texts into sets.  Items are linked if their sets have a
-    Jaccard similarity of ``percent`` % or more.
+    Jaccard similarity of ``percent`` % or more.  ``compared`` is how many registers
+    decide whether a pair is worth its full sets; fewer are less to move.
     """
-    checkpoint_dir(items.sparkSession)
     least = least_estimate(percent / 100, functions)
-    keys = _bucket_keys(items, rows_per_band)
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").checkpoint()
-    members = _bucket_keys(items, rows_per_band, BitFilter(shared, F.col("key"), hashed=True)).join(shared, "key").checkpoint()
+    compared = compared or functions
+    parts = items.count() * (functions // rows_per_band) // PART_KEYS + 1
+    shared = scratch.store(_shared_buckets(items, rows_per_band, parts))
+    found = scratch.store(_members(items, rows_per_band, parts, BitFilter(shared, F.col("key"), hashed=True)))
+    scratch.drop(shared)
+    # Counted once more, because the filter lets some buckets of one item through.
+    buckets = found.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("held"))
+    members = scratch.store(found.join(buckets.where("low < high"), "key"))
+    scratch.drop(found)
     # Only items with company in a bucket are looked at from here on.
-    items = BitFilter(members, F.col("id")).keep(items.select("id", "registers", "text_bytes"), F.col("id")).checkpoint()
+    every, items = items, scratch.store(BitFilter(members, F.col("id")).keep(items.select("id", "registers", "text_bytes"), F.col("id")))
+    scratch.drop(every)
 
     ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).where("a <> b")
     stars = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    likely = _likely(stars, items, least).checkpoint()
+    likely = scratch.store(_likely(stars, items, compared, least_estimate(percent / 100, compared)))
     texts = texts_of(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    parts = connected_components(_confirmed(likely, texts, sets, percent), "a", "b").checkpoint()
+    links = scratch.store(_confirmed(likely, texts, sets, percent))
+    parts = scratch.store(connected_components(links, "a", "b"))
 
     sizes = items.select("id", "text_bytes")
-    placed = members.join(parts, members["id"] == parts["node"], "left").select(
+    # With up to three items in a bucket, all its pairs have been compared by now.
+    placed = members.where("held > 3").join(parts, members["id"] == parts["node"], "left").select(
         "key", "band", "id", F.coalesce("component", "id").alias("part")
     )
     split = placed.groupBy("key").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high")
-    rest = placed.join(split.select("key"), "key").join(sizes, "id").checkpoint()
+    crowded = scratch.store(placed.join(split.select("key"), "key").join(sizes, "id"))
+    scratch.drop(members, likely, links)
     blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ITEMS, F.sum("text_bytes") / BLOCK_TEXT)
-    rest = rest.join(rest.groupBy("key").agg(F.ceil(blocks).cast("int").alias("blocks")), "key")
+    rest = crowded.join(crowded.groupBy("key").agg(F.ceil(blocks).cast("int").alias("blocks")), "key")
     rest = rest.withColumn("own", F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int"))
     rest = rest.select("*", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)).alias("other"))
     columns = ["key", "band", "id", "part", "own", "text_bytes"]
@@ -242,14 +313,18 @@ def linked_components(
 
     signed = rest.drop("text_bytes").join(items.select("id", "registers"), "id")
     slim = "key bigint, band int, x int, y int, own int, id bigint, part bigint"
-    near = packed(signed, rest.count() // PACK_ROWS + 1).applyInArrow(_candidates(rows_per_band, least), slim).checkpoint()
+    near = packed(signed, rest.count() // PACK_ROWS + 1).applyInArrow(_candidates(rows_per_band, least), slim)
+    near = scratch.store(near)
     if near.isEmpty():
+        scratch.drop(items, crowded, near)
         return parts
     texts = texts_of(near.select("id").distinct())
     full = near.join(items.select("id", "registers", "text_bytes"), "id").join(texts, "id")
     packs = near.join(sizes, "id").agg(F.sum("text_bytes")).first()[0] // PACK_TEXT + 1
-    late = packed(full, packs).applyInArrow(_links(rows_per_band, least, sets, percent), "a bigint, b bigint").checkpoint()
+    late = scratch.store(packed(full, packs).applyInArrow(_links(rows_per_band, least, sets, percent), "a bigint, b bigint"))
     renamed = late.join(parts.toDF("a", "_a"), "a", "left").join(parts.toDF("b", "_b"), "b", "left")
     joined = renamed.select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b"))
     known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(joined.union(known), "a", "b")
+    whole = scratch.store(connected_components(joined.union(known), "a", "b"))
+    scratch.drop(items, crowded, near, late, parts)
+    return whole

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lootaudit.llm import hashing
 from lootaudit.llm.bitfilter import BitFilter, slot_of
 from lootaudit.llm.linking import linked_components, register_rows, registers
-from lootaudit.session import checkpoint_dir
+from lootaudit.llm.scratch import Scratch
 
 
 def shingle_sets(texts: pa.Array, words: int):
@@ -92,26 +92,27 @@ def near_duplicates(
     With the default bands, a pair at exactly 75 % is proposed with a chance of
     more than 0.99999, and more similar pairs with a higher one.
     """
-    checkpoint_dir(documents.sparkSession)
+    scratch = Scratch(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     functions = bands * rows_per_band
-    digests = _digests(documents, words, functions).checkpoint()
-    classes = (
+    digests = scratch.store(_digests(documents, words, functions))
+    signed = scratch.store(
         digests.where("n_shingles > 0")
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"), F.max("text_bytes").alias("text_bytes"))
-        .checkpoint()
         .withColumn("id", F.monotonically_increasing_id())
     )
+    classes = scratch.store(signed.drop("registers"))
+    slim = scratch.store(digests.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")))
+    scratch.drop(digests)
     parts = linked_components(
-        classes, rows_per_band, functions, similarity_pct, _texts_of(documents, classes, words), partial(shingle_sets, words=words)
-    ).checkpoint()
+        scratch, signed, rows_per_band, functions, similarity_pct, _texts_of(documents, classes, words), partial(shingle_sets, words=words)
+    )
     named = classes.join(parts, classes["id"] == parts["node"], "left").select(
         "set_id", "doc_id", F.coalesce("component", "id").alias("part")
     )
     names = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     labels = named.join(names, "part").select("set_id", "component_id")
-    slim = digests.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
     out = slim.join(labels, "set_id", "left").select(
         "doc_id",
         "n_shingles",

@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
+from lootaudit.llm.bpe import encode_texts, load_tokenizer
 from lootaudit.llm.exact_dedup import _BASES, _PRIME, combine, exact_duplicates
+from lootaudit.llm.jobs import tokenizer_json
 from lootaudit.llm.language_id import UNKNOWN, identify_languages, learn_profiles
 from lootaudit.llm.line_dedup import deduplicate_lines
 from lootaudit.llm.linking import registers, similarity
@@ -229,3 +231,36 @@ def test_empty_tables(spark):
         assert run(empty).count() == 0
     assert identify_languages(empty, learn_profiles(empty)).count() == 0
     assert nearest_neighbours(spark.createDataFrame([], "vec_id bigint, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def alternating(length: int, letters: str) -> str:
+    """A word of two letters by the Thue-Morse pattern, which polynomial hashes modulo 2**64 confuse with its inverse."""
+    return "".join(letters[i.bit_count() % 2] for i in range(length))
+
+
+def test_long_regular_words_stay_apart(spark):
+    one, two = alternating(4_096, "ab"), alternating(4_096, "ba")
+    data = np.frombuffer(f"{one} {two}".encode(), np.uint8)
+    hashes = hashing.word_hashes(data, *hashing.word_spans(data, np.array([0, len(data)]))[:2], fold_case=True)
+    assert hashes[0] != hashes[1]
+    rest = " ".join(f"w{i}" for i in range(34))
+    table = spark.createDataFrame([(1, one), (2, two), (3, f"{rest} {one}"), (4, f"{rest} {two}")], "doc_id bigint, text string")
+    assert {r["component_id"] for r in near_duplicates(table.where("doc_id < 3")).collect()} == {1, 2}
+    assert {r["n_removed"] for r in remove_repeated_passages(table).collect()} == {0}
+    content = tokenizer_json("word_bpe_49k.json")
+    plain = load_tokenizer(content)
+    for r in encode_texts(table, content).collect():
+        assert r["token_ids"] == plain.encode(r["text"], add_special_tokens=False).ids
+
+
+def test_binned_minima_meet_as_often_as_sets_do():
+    rng = np.random.default_rng(11)
+    pool = rng.integers(0, 2**63, 4_000, dtype=np.uint64)
+    shared, own = 65, 35
+    matches = []
+    for i in range(30):
+        some = rng.permutation(pool)[:100]
+        a, b = some[: shared + own // 2], np.concatenate([some[:shared], some[shared + own // 2 :]])
+        signatures = hashing.binned_minima(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), 30)
+        matches.append((signatures[0] == signatures[1]).mean())
+    assert abs(np.mean(matches) - 0.65) < 0.03
