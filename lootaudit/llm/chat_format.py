@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from lootaudit.llm.bpe import load_tokenizer
 
+#: Formatted text that a task holds before it passes it on.
+BATCH_CHARS = 200_000
+
 START, TEXT, END = "<|im_start|>", "<|im_text|>", "<|im_end|>"
 
 
@@ -84,7 +87,7 @@ def format_conversations(conversations: DataFrame, tokenizer_json: str) -> DataF
     empty.  Rows without a conv_id form one conversation.  Other columns are not used.
 
     A conversation is one training example and is rendered by one task; Spark sorts the
-    rows before, and no more than one conversation is held at a time.
+    rows before.
     """
     model = conversations.sparkSession.sparkContext.broadcast(tokenizer_json)
     rows = conversations.select(
@@ -113,6 +116,7 @@ def format_conversations(conversations: DataFrame, tokenizer_json: str) -> DataF
         tokenizer = load_tokenizer(model.value)
         tokenizer.encode_special_tokens = False
         tokenizer.add_special_tokens([AddedToken(mark, normalized=False, special=True) for mark in (START, TEXT, END)])
+        rows, size = [], 0
         for conv, turns in conversation_turns(batches):
             rendered, spans = render(turns)
             encoded = tokenizer.encode(rendered, add_special_tokens=False)
@@ -129,7 +133,13 @@ def format_conversations(conversations: DataFrame, tokenizer_json: str) -> DataF
                 "loss_ranges": [list(r) for r in ranges],
                 "loss_text": masked_text(rendered, encoded.offsets, ranges),
             }
-            yield pa.RecordBatch.from_pylist([row], schema=_SCHEMA)
+            rows.append(row)
+            size += len(rendered)
+            if size > BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
 
     return ordered.mapInArrow(
         format_all,

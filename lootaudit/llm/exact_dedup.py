@@ -131,13 +131,17 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     digests = _digests(documents).checkpoint()
     repeated = digests.groupBy("print", "bytes").count().where("count > 1").select("print", "bytes")
     unequal = _unequal_groups(documents, repeated).checkpoint()
+    # Counted before the join, so that a huge group is one row per task from here on.
+    best = F.min(F.struct((-F.col("points")).alias("p"), F.col("doc_id").isNull().alias("n"), "doc_id"))
+    texts = digests.groupBy("print", "bytes", "text_sha256").agg(best.alias("_best"), F.count(F.lit(1)).alias("_rows")).checkpoint()
     # Groups that a chance collision has merged are told apart by their SHA-256.
     apart = unequal.select("print", "bytes", F.lit(True).alias("_apart"))
-    keyed = digests.join(apart, ["print", "bytes"], "left").withColumn("tie", F.when(F.col("_apart"), F.col("text_sha256")).otherwise(""))
+    keyed = texts.join(apart, ["print", "bytes"], "left").withColumn("tie", F.when(F.col("_apart"), F.col("text_sha256")).otherwise(""))
     key = ["print", "bytes", "tie"]
-    best = F.min(F.struct((-F.col("points")).alias("p"), F.col("doc_id").isNull().alias("n"), "doc_id"))
-    groups = keyed.groupBy(*key).agg(best.alias("_best"), F.count(F.lit(1)).alias("group_size"))
-    return keyed.join(groups, key).select(
+    merged = keyed.groupBy(*key).agg(F.min("_best").alias("_best"), F.sum("_rows").alias("group_size"))
+    groups = keyed.drop("_best").join(merged, key).select("print", "bytes", "text_sha256", "_best", "group_size").checkpoint()
+    key = ["print", "bytes", "text_sha256"]
+    return digests.join(groups, key).select(
         "doc_id",
         F.col("_best.doc_id").alias("keep_id"),
         "group_size",

@@ -22,6 +22,8 @@ from lootaudit.llm import hashing
 UNKNOWN = "und"
 DIMENSIONS = 1_024
 BORDER = 32
+#: Distinct trigrams whose vectors are held at once.
+TRIGRAMS = 8_192
 #: Labelled texts are scaled to whole numbers of this length, so their sums do not depend on order.
 _SCALE = 1 << 20
 
@@ -71,8 +73,16 @@ def text_vectors(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         inside = (owner[2:] == owner[:-2]) & (length[owner[2:]] > 0)
         grams = (framed[:-2] | framed[1:-1] << 21 | framed[2:] << 42)[inside]
         distinct, which = np.unique(grams, return_inverse=True)
-        counts = np.bincount(owner[2:][inside] * max(len(distinct), 1) + which, minlength=len(length) * len(distinct))
-        vectors = counts.reshape(len(length), -1).astype(np.float32) @ trigram_vectors(distinct)
+        owner = owner[2:][inside]
+        order = np.argsort(which, kind="stable")
+        which, owner = which[order], owner[order]
+        vectors = np.zeros((len(length), DIMENSIONS), np.float32)
+        # In portions, because a long text may hold hundreds of thousands of different trigrams.
+        for first in range(0, len(distinct), TRIGRAMS):
+            some = distinct[first : first + TRIGRAMS]
+            own = slice(*np.searchsorted(which, [first, first + len(some)]))
+            counts = np.bincount(owner[own] * len(some) + which[own] - first, minlength=len(length) * len(some))
+            vectors += counts.reshape(len(length), -1).astype(np.float32) @ trigram_vectors(some)
         norms = np.linalg.norm(vectors, axis=1, keepdims=True)
         yield at, vectors / np.maximum(norms, 1e-9)
 

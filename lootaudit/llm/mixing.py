@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootaudit.functions.joins import broadcast_if_small
 from lootaudit.functions.ranking import global_positions
 from lootaudit.session import checkpoint_dir
 
@@ -64,7 +65,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), limit:
     names = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies")]
     sized = documents.select(*names, word_count(F.col("text")).alias("size"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, limit).withColumnRenamed("source", "_mix_source")
+    # A corpus has few sources as a rule; sent to every task, they spare a shuffle of all texts.
+    targets = broadcast_if_small(source_targets(sizes, weights, limit).withColumnRenamed("source", "_mix_source"))
     joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_mix_source")), "left").drop("_mix_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))

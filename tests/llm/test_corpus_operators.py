@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from lootaudit.llm import hashing
 from lootaudit.llm.bpe import encode_texts, load_tokenizer
 from lootaudit.llm.exact_dedup import _BASES, _PRIME, combine, exact_duplicates
 from lootaudit.llm.jobs import tokenizer_json
-from lootaudit.llm.language_id import UNKNOWN, identify_languages, learn_profiles
+from lootaudit.llm.language_id import UNKNOWN, identify_languages, learn_profiles, text_vectors
 from lootaudit.llm.line_dedup import deduplicate_lines
 from lootaudit.llm.linking import registers, similarity
 from lootaudit.llm.mixing import mix_sources, take_copies
@@ -264,3 +266,14 @@ def test_binned_minima_meet_as_often_as_sets_do():
         signatures = hashing.binned_minima(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), 30)
         matches.append((signatures[0] == signatures[1]).mean())
     assert abs(np.mean(matches) - 0.65) < 0.03
+
+
+def test_a_text_of_many_letters_takes_little_memory():
+    rng = random.Random(3)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(350_000))
+    assert len(text.encode()) > 1_000_000
+    tracemalloc.start()
+    vectors = [v for _, v in text_vectors(pa.array([text, "abc"]))]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(map(len, vectors)) == 2 and most < 500_000_000
