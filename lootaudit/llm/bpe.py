@@ -2,7 +2,7 @@
 
 Texts are cut into chunks at borders that depend only on the text around them: a
 border may follow white space, where a rolling hash of the bytes before it says so.
-The same passage is therefore cut alike in every document, and a worker encodes each
+The same passage is therefore cut alike in every document, and a task encodes each
 distinct chunk once.  A new chunk is put together from its words, which are remembered
 too, so only new words go through the tokenizer.  What can tie tokens together across a border is the characters
 next to it: for each such combination, the two chunks are encoded once more as one
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
 
-#: Distinct chunks, and words, that a worker remembers before it starts afresh; bounds its memory.
+#: Distinct chunks, and words, that a task remembers before it starts afresh; bounds its memory.
 MEMORY_CHUNKS = 400_000
 #: New words that go through the tokenizer as one text.
 JOINED = 50
@@ -227,17 +227,6 @@ class ChunkEncoder:
         return ids, np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(stops, bounds)]
 
 
-#: The encoder of this worker's last tokenizer, so that what it remembers serves later tasks too.
-_ENCODERS: dict[str, ChunkEncoder] = {}
-
-
-def _worker_encoder(tokenizer_json: str) -> ChunkEncoder:
-    if tokenizer_json not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[tokenizer_json] = ChunkEncoder(joint_encoder(load_tokenizer(tokenizer_json)))
-    return _ENCODERS[tokenizer_json]
-
-
 def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """``documents`` with ``token_ids``: the ids that the tokenizer gives each whole text.
 
@@ -249,7 +238,7 @@ def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode_all(batches):
-        encoder = _worker_encoder(model.value)
+        encoder = ChunkEncoder(joint_encoder(load_tokenizer(model.value)))
         for batch in batches:
             for at, data, bounds in hashing.text_blocks(batch.column("_bpe_text")):
                 ids, ends = encoder.encode(data, bounds)
