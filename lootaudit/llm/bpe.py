@@ -2,7 +2,7 @@
 
 Texts are cut into chunks at borders that depend only on the text around them: a
 border may follow white space, where a rolling hash of the bytes before it says so.
-The same passage is therefore cut alike in every document, and a task encodes each
+The same passage is therefore cut alike in every document, and a worker encodes each
 distinct chunk once.  A new chunk is put together from its words, which are remembered
 too, so only new words go through the tokenizer.  What can tie tokens together across a border is the characters
 next to it: for each such combination, the two chunks are encoded once more as one
@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -24,8 +26,10 @@ from pyspark.sql import functions as F
 
 from lootaudit.llm import hashing
 
-#: Distinct chunks, and words, that a task remembers before it starts afresh; bounds its memory.
+#: Distinct chunks, and words, that a worker remembers before it starts afresh; bounds its memory.
 MEMORY_CHUNKS = 400_000
+#: A worker without tasks for so long gives its memory back.
+IDLE_SECONDS = 5
 #: New words that go through the tokenizer as one text.
 JOINED = 50
 #: Bytes that the rolling hash looks at, and how many of 8 possible borders it takes.
@@ -173,10 +177,14 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self.idle = threading.Timer(0, self.forget)
         self._encode = encode
         parts = encode(["a b\nc", "a", "b", "c"])
         self._cuts = parts[0] == parts[1] + parts[2] + parts[3]
         self._sound: dict[int, bool] = {}
+        self.forget()
+
+    def forget(self) -> None:
         self._chunks, self._words = PieceMemory(), PieceMemory()
 
     def _sound_borders(self, raw: bytes, data: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -227,6 +235,26 @@ class ChunkEncoder:
         return ids, np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(stops, bounds)]
 
 
+#: The encoder of this worker's last tokenizer, so that its words serve the next task too.
+_ENCODERS: dict[str, ChunkEncoder] = {}
+
+
+@contextmanager
+def worker_encoder(tokenizer_json: str) -> Iterator[ChunkEncoder]:
+    """The worker's encoder for a tokenizer; it forgets all words once idle for ``IDLE_SECONDS``."""
+    encoder = _ENCODERS.get(tokenizer_json)
+    if encoder is None:
+        _ENCODERS.clear()
+        encoder = _ENCODERS[tokenizer_json] = ChunkEncoder(joint_encoder(load_tokenizer(tokenizer_json)))
+    encoder.idle.cancel()
+    try:
+        yield encoder
+    finally:
+        encoder.idle = threading.Timer(IDLE_SECONDS, encoder.forget)
+        encoder.idle.daemon = True
+        encoder.idle.start()
+
+
 def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """``documents`` with ``token_ids``: the ids that the tokenizer gives each whole text.
 
@@ -238,12 +266,12 @@ def encode_texts(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode_all(batches):
-        encoder = ChunkEncoder(joint_encoder(load_tokenizer(model.value)))
-        for batch in batches:
-            for at, data, bounds in hashing.text_blocks(batch.column("_bpe_text")):
-                ids, ends = encoder.encode(data, bounds)
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
-                yield batch.slice(at, len(lists)).select(names).append_column("token_ids", lists)
+        with worker_encoder(model.value) as encoder:
+            for batch in batches:
+                for at, data, bounds in hashing.text_blocks(batch.column("_bpe_text")):
+                    ids, ends = encoder.encode(data, bounds)
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+                    yield batch.slice(at, len(lists)).select(names).append_column("token_ids", lists)
 
     schema = documents.select(*names, F.lit(None).cast("array<int>").alias("token_ids")).schema
     return rows.mapInArrow(encode_all, schema)
