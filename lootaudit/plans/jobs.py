@@ -19,6 +19,8 @@ from lootaudit.operators import exposure as ex
 from lootaudit.operators import features as ft
 from lootaudit.operators import graph as gr
 from lootaudit.operators import lifecycle as lc
+from lootaudit.operators import luck as lk
+from lootaudit.operators import payment_rules as pr
 from lootaudit.operators import profile as pf
 from lootaudit.operators import quality as qa
 from lootaudit.operators import restatement as rs
@@ -26,6 +28,8 @@ from lootaudit.operators import revenue as rv
 from lootaudit.operators import scoring as sc
 from lootaudit.operators import segmentation as sn
 from lootaudit.operators import segments as sg
+from lootaudit.plans import label_repair as lr
+from lootaudit.plans import reconciliation as rc
 from lootaudit.plans import storage as st
 from lootaudit.session import job_dir
 from lootaudit.sources.tables import read_table, read_tables, table_path
@@ -344,6 +348,27 @@ def run_odds_compensation(spark: SparkSession, folder: str) -> DataFrame:
     return ds.odds_compensation(purchases, draws, banners, _draw_purchases(spark, folder))
 
 
+def _purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per payment, refund updates applied."""
+    return st.merge_payment_versions(read_table(spark, folder, "payments"))[0]
+
+
+def run_odds_by_prior_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return lk.odds_by_prior_spend(_purchases(spark, folder), *_t(spark, folder, "gacha_results", "probability_disclosure"))
+
+
+def run_early_luck_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return lk.early_luck_effect(_purchases(spark, folder), *_t(spark, folder, "gacha_results", "login_sessions"))
+
+
+def run_monitoring_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.monitoring_rule_backtest(_purchases(spark, folder), *_t(spark, folder, "device_accounts"))
+
+
+def run_refund_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.refund_risk_model(_purchases(spark, folder), *_t(spark, folder, "users", "device_accounts"))
+
+
 # Stored tables and streams.  Output goes to a stable folder per job and
 # input folder under the session warehouse, so reruns replace (or, for
 # streams, resume) their own earlier output.
@@ -365,6 +390,18 @@ def run_write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    users, payments, draws, events, links = _t(
+        spark, folder, "users", "payments", "gacha_results", "onboarding_events", "device_accounts"
+    )
+    compared = rc.compare_sources(users, payments, draws, _draw_purchases(spark, folder), events, links)
+    return rc.reconcile_sources(spark, compared, job_dir(spark, "reconcile_sources", folder))
+
+
+def run_repair_category_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.repair_category_labels(spark, read_tables(spark, folder), job_dir(spark, "repair_category_labels", folder))
+
+
 def run_merge_refund_updates(spark: SparkSession, folder: str) -> DataFrame:
     (payments,) = _t(spark, folder, "payments")
     return st.merge_refund_updates(spark, payments, job_dir(spark, "merge_refund_updates", folder))
