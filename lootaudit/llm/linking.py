@@ -210,6 +210,13 @@ def _partners(table: pa.Table, rows_per_band: int, least: float) -> Iterator[tup
                 yield i, at[(first == band[i]) & (similarity(same.mean(1), 1) >= least)]
 
 
+def _of_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their item, which is looked up once and not for each of its bands."""
+    held = F.collect_list(F.struct(*[c for c in rows.columns if c != "id"])).alias("_held")
+    found = rows.groupBy("id").agg(held).join(items, "id")
+    return found.select(*items.columns, F.inline("_held"))
+
+
 _BLOCK_ORDER = [("key", "ascending"), ("x", "ascending"), ("y", "ascending"), ("id", "ascending")]
 
 
@@ -299,21 +306,22 @@ def linked_components(
         "key", "band", "id", F.coalesce("component", "id").alias("part")
     )
     split = placed.groupBy("key").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high")
-    crowded = scratch.store(placed.join(split.select("key"), "key").join(sizes, "id"))
+    crowded = scratch.store(_of_items(placed.join(split.select("key"), "key"), sizes))
     scratch.drop(members, likely, links)
-    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ITEMS, F.sum("text_bytes") / BLOCK_TEXT)
-    rest = crowded.join(crowded.groupBy("key").agg(F.ceil(blocks).cast("int").alias("blocks")), "key")
-    rest = rest.withColumn("own", F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int"))
-    rest = rest.select("*", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)).alias("other"))
-    columns = ["key", "band", "id", "part", "own", "text_bytes"]
-    rest = rest.select(*columns, F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ITEMS, F.sum("text_bytes") / BLOCK_TEXT, F.lit(1))
+    rest = crowded.drop("text_bytes").join(crowded.groupBy("key").agg(F.ceil(blocks).cast("int").alias("blocks")), "key")
+    meetings = rest.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
 
     def packed(rows: DataFrame, packs: int) -> DataFrame:
         return rows.withColumn("pack", F.pmod(F.xxhash64("key", "x", "y"), F.lit(packs))).groupBy("pack")
 
-    signed = rest.drop("text_bytes").join(items.select("id", "registers"), "id")
+    # Each item meets every block of its buckets.
+    signed = _of_items(rest, items.select("id", "registers")).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    signed = signed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    columns = ["key", "band", "id", "part", "own", "registers"]
+    signed = signed.select(*columns, F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
     slim = "key bigint, band int, x int, y int, own int, id bigint, part bigint"
-    near = packed(signed, rest.count() // PACK_ROWS + 1).applyInArrow(_candidates(rows_per_band, least), slim)
+    near = packed(signed, meetings // PACK_ROWS + 1).applyInArrow(_candidates(rows_per_band, least), slim)
     near = scratch.store(near)
     if near.isEmpty():
         scratch.drop(items, crowded, near)
