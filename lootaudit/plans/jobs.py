@@ -28,6 +28,7 @@ from lootaudit.operators import revenue as rv
 from lootaudit.operators import scoring as sc
 from lootaudit.operators import segmentation as sn
 from lootaudit.operators import segments as sg
+from lootaudit.plans import daily_activity as da
 from lootaudit.plans import label_repair as lr
 from lootaudit.plans import reconciliation as rc
 from lootaudit.plans import storage as st
@@ -390,6 +391,12 @@ def run_write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_daily_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_dir(spark, "daily_user_activity", folder)
+    da.update_daily_activity(spark, read_tables(spark, folder, da.DATED_BY), target)
+    return da.read_daily_activity(spark, target)
+
+
 def run_reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
     users, payments, draws, events, links = _t(
         spark, folder, "users", "payments", "gacha_results", "onboarding_events", "device_accounts"
