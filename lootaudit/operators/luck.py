@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lootaudit import vocabulary as V
+from lootaudit.functions.joins import broadcast_if_small
 
 #: Lower bounds of the classes of earlier spending, in KRW.
 SPEND_CLASSES = (0, 1, 10_000, 100_000, 1_000_000)
@@ -47,7 +48,7 @@ def odds_by_prior_spend(purchases: DataFrame, draws: DataFrame, banners: DataFra
     limits = banners.select("banner_id", "pity_threshold")
     ordinary = (
         draws.where(F.col("gacha_time").isNotNull())
-        .join(F.broadcast(limits), "banner_id")
+        .join(broadcast_if_small(limits), "banner_id")
         .where(F.col("pity_count") < F.col("pity_threshold"))
         .distinct()
     )
