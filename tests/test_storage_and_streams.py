@@ -99,6 +99,33 @@ def test_merge_is_idempotent_and_sets_conflicts_apart(spark, tables):
     assert check.count() == 0
 
 
+def test_quarantine_compares_whole_rows_only_where_keys_repeat(spark, tables, capsys):
+    # Made-up rows for the test: a repeat, a key with two versions, a repeated NULL key and an unknown user.
+    rows = [(1, 1), (1, 1), (2, 1), (2, 3), (None, 1), (None, 1), (4, 9), (5, None)]
+    events = spark.createDataFrame(rows, "event_id bigint, user_id bigint").selectExpr(
+        "event_id", "user_id", "'signup' AS event_type", "timestamp_ntz'2025-01-02 00:00:00' AS event_time"
+    )
+    users = spark.createDataFrame([(1,), (1,), (3,), (None,)], "user_id bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = st.classify_rows("onboarding_events", events, tables | {"users": users})
+        found.explain()
+        got = sorted((str(r["event_id"]), str(r["user_id"]), *r["broken_rules"]) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [
+        ("1", "1"),
+        ("2", "1", "primary_key:event_id"),
+        ("2", "3", "primary_key:event_id"),
+        ("4", "9", "foreign_key:user_id"),
+        ("5", "None", "not_null:user_id"),
+        ("None", "1", "primary_key:event_id"),
+    ]
+    # One shuffled join, for the rows whose key repeats; all other rows stay where they are.
+    assert capsys.readouterr().out.count("SortMergeJoin") == 1
+
+
 def test_quarantine_accounts_for_every_row(spark, tables):
     target = tempfile.mkdtemp(prefix="run-quarantine-")
     for r in st.quarantine_invalid_rows(spark, tables, target).collect():
