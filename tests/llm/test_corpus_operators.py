@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 import random
 import re
 import tracemalloc
@@ -18,8 +19,8 @@ from lootaudit.llm.bpe import encode_texts, load_tokenizer
 from lootaudit.llm.exact_dedup import _BASES, _PRIME, combine, exact_duplicates
 from lootaudit.llm.jobs import tokenizer_json
 from lootaudit.llm.language_id import UNKNOWN, identify_languages, learn_profiles, text_vectors
-from lootaudit.llm.line_dedup import deduplicate_lines
-from lootaudit.llm.linking import registers, similarity
+from lootaudit.llm.line_dedup import deduplicate_lines, repeated_lines
+from lootaudit.llm.linking import _band_hashes, band_layout, register_rows, registers, similarity
 from lootaudit.llm.mixing import mix_sources, take_copies
 from lootaudit.llm.near_duplicates import near_duplicates
 from lootaudit.llm.neighbours import nearest_neighbours
@@ -95,6 +96,24 @@ def test_register_estimate_is_close():
     assert abs(similarity((rows[0] == rows[1]).sum(), 2_000) - 900 / 1_500) < 0.06
 
 
+def test_only_like_lines_share_buckets():
+    given = {n: p.default for n, p in inspect.signature(repeated_lines).parameters.items()}
+    layout = band_layout(given["functions"], given["rows_per_band"], given["orders"])
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 2**63, 700, dtype=np.uint64)
+
+    def buckets(sets):
+        bounds = np.cumsum([0, *map(len, sets)])
+        rows = registers(hashing.binned_minima(np.concatenate(sets), bounds, given["functions"] // 4))
+        return _band_hashes(register_rows(rows), layout)
+
+    unlike = buckets([rng.choice(pool, 120, False) for _ in range(400)])
+    assert sum(len(band) - len(np.unique(band)) for band in unlike.T) < 40
+    # 165 of 235 values in common: 70 %.
+    like = buckets([pool[:200], pool[35:235]])
+    assert (like[0] == like[1]).any()
+
+
 def test_lines_match_all_pairs(spark):
     rng = random.Random(3)
     lines = ["".join(rng.choices("abcdef ghijk", k=60)) for _ in range(12)] + ["", "short", "é" * 9]
