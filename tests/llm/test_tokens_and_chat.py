@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lootaudit.llm.bpe import decode_texts, encode_texts, load_tokenizer
+from lootaudit.llm.bpe import decode_texts, encode_texts, load_tokenizer, text_decoder
 from lootaudit.llm.chat_format import END, START, escape, format_conversations, parse, unescape
 from lootaudit.llm.jobs import tokenizer_json
 
@@ -32,6 +34,24 @@ def test_encoding_equals_the_tokenizer(spark):
             assert r["decoded"] == plain.decode(ids, skip_special_tokens=False)
 
 
+def test_many_rows_of_ids_are_decoded_without_a_call_for_each():
+    tokenizer = load_tokenizer(tokenizer_json("word_bpe_49k.json"))
+    assert tokenizer.decoder is None
+    rows = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
+    expected = tokenizer.decode_batch(rows, skip_special_tokens=False)
+
+    class Listed:
+        """Knows its tokens but cannot decode a row."""
+
+        decoder, get_vocab, id_to_token = None, tokenizer.get_vocab, tokenizer.id_to_token
+
+    bounds = np.cumsum([0, *map(len, rows)])
+    assert text_decoder(Listed)(pa.array(sum(rows, []), pa.int32()), bounds).to_pylist() == expected
+    # An id that no token has is left out, as the tokenizer does.
+    unknown = [*rows[2], 10_000_000]
+    assert text_decoder(tokenizer)(pa.array(unknown, pa.int32()), np.array([0, len(unknown)])).to_pylist() == [expected[2]]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="<\\|imend_>a\n", max_size=30))
 def test_escaping_is_reversible(text):
