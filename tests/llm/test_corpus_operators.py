@@ -296,3 +296,18 @@ def test_a_text_of_many_letters_takes_little_memory():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert sum(map(len, vectors)) == 2 and most < 500_000_000
+
+
+def test_language_vectors_take_little_memory():
+    # Made-up words for the test: many different trigrams in 1 MB of text.
+    rng = np.random.default_rng(5)
+    words = ["".join(w) for w in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (20_000, 6))]
+    texts = pa.array([" ".join(rng.choice(words, 280)) for _ in range(500)])
+    for _ in text_vectors(texts[:1]):
+        pass
+    tracemalloc.start()
+    found = np.concatenate([v for _, v in text_vectors(texts)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.shape[0] == 500 and np.allclose(np.linalg.norm(found, axis=1), 1, atol=1e-5)
+    assert peak < 80 << 20, peak
