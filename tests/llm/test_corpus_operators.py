@@ -287,6 +287,12 @@ def test_binned_minima_meet_as_often_as_sets_do():
     assert abs(np.mean(matches) - 0.65) < 0.03
 
 
+def test_unlike_short_texts_do_not_meet_in_empty_parts():
+    texts = np.random.default_rng(5).integers(0, 2**63, 400, dtype=np.uint64)
+    rows = hashing.binned_minima(texts, np.arange(0, 401, 4), 10, 12)
+    assert (rows[1:] == rows[:-1]).mean() < 0.01
+
+
 def test_a_text_of_many_letters_takes_little_memory():
     rng = random.Random(3)
     text = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(350_000))
